@@ -138,17 +138,23 @@ def traffic_anomaly_hours(records: DataFrame, schedule: DataFrame, window: int =
 
 # ---- raw lines ----------------------------------------------------------------
 
-def line_defect(line: Column) -> Column:
-    """First defect of a raw log line, null for a good line."""
-    trace = object_field(line, "traceId")
-    elapsed = object_field(line, "elapsedTimeMillis")
-    status = object_field(line, "statusCode")
+def line_defect(line: Column, parsed: Column | None = None) -> Column:
+    """First defect of a raw log line, null for a good line.
+
+    ``parsed`` is the line already parsed to VARIANT (parsing once and
+    reusing it keeps the check to one JSON parse per line).
+    """
+    v = as_variant(line) if parsed is None else parsed
+    obj = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+    trace = F.try_variant_get(v, "$['traceId']", "variant")
+    elapsed = F.try_variant_get(v, "$['elapsedTimeMillis']", "variant")
+    status = F.try_variant_get(v, "$['statusCode']", "variant")
     good_trace = (value_type(trace) == "STRING") & (F.length(F.try_variant_get(trace, "$", "string")) > 0)
     bad_elapsed = elapsed.isNotNull() & ~F.is_variant_null(elapsed) & ~is_int32(elapsed)
     bad_status = status.isNotNull() & ~F.is_variant_null(status) & ~is_three_digits(status)
     return (
         F.when(is_blank(line), "blank")
-        .when(~is_json_object(line), "not_json")
+        .when(~obj, "not_json")
         .when(~F.coalesce(good_trace, F.lit(False)), "no_trace_id")
         .when(F.coalesce(bad_elapsed, F.lit(False)), "bad_elapsed")
         .when(F.coalesce(bad_status, F.lit(False)), "bad_status")
@@ -157,8 +163,8 @@ def line_defect(line: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines of scanned files with their defect (null when good)."""
-    scanned = lines.where(is_log_file(F.col("file_name")))
-    return scanned.withColumn("reason", line_defect(F.col("line")))
+    scanned = lines.where(is_log_file(F.col("file_name"))).withColumn("_v", as_variant(F.col("line")))
+    return scanned.withColumn("reason", line_defect(F.col("line"), F.col("_v"))).drop("_v")
 
 
 def quarantine_lines(lines: DataFrame, quarantine_table: str | None = None) -> DataFrame:
