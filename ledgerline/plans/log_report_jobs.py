@@ -168,3 +168,10 @@ def export_log_table_by_hour(spark, tables_dir):
     from ledgerline.operators.tables import new_staging_path
 
     return export_by_hour(final_log_table(spark, tables_dir), new_staging_path(spark, "log-export"))
+
+
+def hourly_volume_forecast(spark, tables_dir):
+    """Records per hour folder of 2024-01-24 forecast from 2024-01-21..23."""
+    from ledgerline.plans.forecast import hourly_volume_forecast as forecast
+
+    return forecast(feed_records(spark, tables_dir), ["2024-01-21", "2024-01-22", "2024-01-23"], "2024-01-24")

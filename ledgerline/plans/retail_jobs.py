@@ -127,3 +127,10 @@ def lineitem_top_products(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def lineitem_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.store_sales(lineitem_sales_of(spark, tables_dir))
+
+
+def daily_store_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's daily units for 2024-03-25..31 forecast from the weeks before."""
+    from ledgerline.plans.forecast import daily_store_forecast as forecast
+
+    return forecast(sales_of(spark, tables_dir))
