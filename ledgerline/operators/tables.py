@@ -85,13 +85,16 @@ def replace_from_stage(spark: SparkSession, path: str, name: str, dynamic_partit
     """
     staged = spark.read.parquet(path)
     target_columns = spark.table(name).columns
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
     try:
-        writer = align_to_target(staged, target_columns).write
         if dynamic_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(name, overwrite=True)
+            spark.conf.set(mode_key, "dynamic")
+        align_to_target(staged, target_columns).write.insertInto(name, overwrite=True)
     except Exception as exc:
         raise StagedReplaceError(name, path, exc) from exc
+    finally:
+        spark.conf.set(mode_key, previous)
     spark.catalog.refreshTable(name)
     _delete_path(spark, path)
 

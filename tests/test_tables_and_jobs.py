@@ -77,8 +77,17 @@ def test_replay_resumes_after_a_stop(spark):
 
 def test_bucketed_replay_equals_plain_replay(spark):
     feed = LogFeed(spark, lines=lines_frame(spark))
-    bucketed = replay_bucketed(spark, feed, schedule_frame(spark), "t_bkt", stored_frame(spark), n_buckets=4)
-    closed = catch_up(stored_frame(spark), feed.all_records(), schedule_frame(spark))
+    # Many stored keys spread over all buckets, so most buckets are never touched by a batch.
+    stored = stored_frame(spark).unionByName(
+        spark.range(40).selectExpr(
+            "concat('s', id) AS traceId", *[f"CAST(NULL AS {t}) AS {c}" for c, t in (
+                ("clientIp", "string"), ("time", "string"), ("path", "string"), ("method", "string"),
+                ("request", "string"), ("response", "string"))],
+            "'200' AS statusCode", "CAST(NULL AS int) AS elapsedTimeMillis", "'2024-01-20' AS p_dt",
+            "'01' AS p_hh", "TIMESTAMP '2024-01-20 01:00:00' AS etl_cre_dtm"))
+    bucketed = replay_bucketed(spark, feed, schedule_frame(spark), "t_bkt", stored, n_buckets=16)
+    closed = catch_up(stored, feed.all_records(), schedule_frame(spark))
+    assert bucketed.count() == closed.count() == 45
     assert table_rows(bucketed) == table_rows(closed)
     assert bucketed.groupBy("traceId").agg(F.countDistinct("bucket").alias("b")).where("b > 1").count() == 0
 
