@@ -30,7 +30,7 @@ from ledgerline.operators.tables import (
     stage,
     table_exists,
 )
-from ledgerline.sources.logs import LOG_FIELDS, LogFeed, normalize_date, normalize_hour
+from ledgerline.sources.logs import LOG_FIELDS, LogFeed, is_blank, normalize_date, normalize_hour, parse_log_records
 
 KEY = ("traceId",)
 VERSION = "etl_cre_dtm"
@@ -187,12 +187,19 @@ def replay_schedule(
 def _one_run(spark, feed, run, table, version, tie_break, batch_first, part_col, add_part) -> RunAudit:
     base_dt, p_hh = normalize_date(run["base_dt"]), normalize_hour(run["p_hh"])
     try:
-        batch = stamped_hour(feed, base_dt, p_hh, run["loaded_at"])
+        lines = feed.hour_lines(base_dt, p_hh, check=False)
     except FileNotFoundError:
+        lines = None
+    # One pass counts the folder's lines and its records (non-blank lines).
+    counts = None if lines is None else lines.agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(~is_blank(F.col("line")), 1)).alias("records")
+    ).first()
+    if counts is None or counts["lines"] == 0:
         return RunAudit(run["run_id"], base_dt, p_hh, "no_files", 0, 0, 0, 0, spark.table(table).count())
+    batch = stamp_load_time(stamp_batch(parse_log_records(lines), base_dt, p_hh), run["loaded_at"])
     if add_part:
         batch = add_part(batch)
-    batch_rows = batch.count()
+    batch_rows = counts["records"]
     inserted, replaced, kept, rows = _merge_with_audit(
         spark, table, batch, KEY, version, tie_break, batch_first, part_col
     )

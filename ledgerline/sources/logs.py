@@ -143,8 +143,12 @@ class LogFeed:
         self.root = root
         self.lines = lines
 
-    def hour_lines(self, dt: str, hh: int | str) -> DataFrame:
-        """Raw lines of the hour's log-*.json files (dt, hh, file_name, line)."""
+    def hour_lines(self, dt: str, hh: int | str, check: bool = True) -> DataFrame:
+        """Raw lines of the hour's log-*.json files (dt, hh, file_name, line).
+
+        With ``check`` false a landed line table is not probed for files, for
+        callers that count the lines themselves.
+        """
         dt, hh = normalize_date(dt), normalize_hour(hh)
         if self.root is not None:
             glob = hour_glob(self.root, dt, hh)
@@ -155,7 +159,7 @@ class LogFeed:
         picked = self.lines.where(
             (F.col("dt") == dt) & (F.col("hh") == hh) & is_log_file(F.col("file_name"))
         )
-        if picked.select("file_name").limit(1).count() == 0:
+        if check and picked.select("file_name").limit(1).count() == 0:
             raise FileNotFoundError(f"no log-*.json file in folder {dt}/{hh}")
         return picked
 
