@@ -1,14 +1,11 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Nodes on the left (for example emails) are linked through shared values on
-the right (for example phone numbers). Each round gives every right value
-the smallest label of its left nodes, then every left node the smallest label
-of its right values; labels only shrink, and after as many rounds as the
-longest chain the smallest node of each component labels all of it. Every
-round is two aggregations with map-side partial minimums, so a right value
-shared by very many nodes costs one row per map partition in the shuffle.
-The labels are written to the shared work folder each round, which bounds
-the lineage and lets a lost executor recompute one round only.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step hands the neighbours of every node to the smallest of them, which
+shortens a chain to a fraction of its length, so the number of steps grows with
+the logarithm of the longest chain. A node with very many neighbours costs one
+row per map partition when its smallest neighbour is sought; the joins that
+follow are ones that Spark splits when a key is hot. Links are written to the
+shared work folder after each round, so a lost executor repeats one round only.
 """
 
 from __future__ import annotations
@@ -19,36 +16,52 @@ from pyspark.sql import functions as F
 from ledgerline.operators.tables import _delete_path, stage
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
-    """(node, component, size): component is the smallest node of its group.
+def _large_star(links: DataFrame) -> DataFrame:
+    """Links every greater neighbour of a node to the node's smallest neighbour or itself."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m"))
+    return both.join(least, "a").where("b > a").select("b", F.least("a", "m").alias("m")).toDF("a", "b").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").where("b <> m").select("b", "m").toDF("a", "b")
+    return moved.unionByName(least.toDF("a", "b")).distinct()
+
+
+def smallest_members(links: DataFrame) -> DataFrame:
+    """(``node``, ``component``) for each node that has a link to a smaller one.
+
+    ``links`` has two columns of one orderable type, in any direction. ``component``
+    is the smallest node that can be reached; such nodes themselves are left out.
+    Null ends and links of a node to itself count as no link.
+    """
+    spark = links.sparkSession
+    ends = links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    path, before = stage(ends.distinct(), "links"), None
+    while True:
+        now = spark.read.parquet(path)
+        state = tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if state == before:
+            return now.toDF("node", "component")
+        following = stage(_small_star(_large_star(now)), "links")
+        _delete_path(spark, path)
+        path, before = following, state
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
+    """(``node``, component, size): component is the smallest node of its group.
 
-    ``nodes`` lists every node (one column ``node``); ``links`` holds
-    (``node``, ``via``) pairs with non-null ``via``. Nodes without links form
-    groups of one.
+    ``nodes`` lists every node (one column ``node``); ``links`` holds (``node``,
+    ``via``) pairs, and nodes that share a non-null ``via`` belong together. Nodes
+    without links form groups of one.
     """
-    spark = nodes.sparkSession
-    pairs = links.select(node, via).where(F.col(via).isNotNull()).distinct()
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node))
-    staged: list[str] = []
-    for _ in range(max_rounds):
-        via_label = pairs.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        offered = pairs.join(via_label, via).groupBy(node).agg(F.min("via_label").alias("offered"))
-        new = labels.join(offered, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
-        )
-        path = stage(new, "components")
-        staged.append(path)
-        new = spark.read.parquet(path)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select(node, "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    result = labels.withColumn("component", F.col("label"))
-    sizes = result.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    final_path = stage(result.join(sizes, "component").select(node, "component", "size"), "components-out")
-    for p in staged:
-        _delete_path(spark, p)
-    return spark.read.parquet(final_path)
+    pairs = links.select(node, via).where(F.col(via).isNotNull())
+    first = pairs.groupBy(via).agg(F.min(node).alias("_first"))
+    found = smallest_members(pairs.join(first, via).select(node, "_first"))
+    labels = nodes.select(node).distinct().join(found, F.col(node) == F.col("node"), "left")
+    labels = labels.select(F.col(node), F.coalesce("component", F.col(node)).alias("component"))
+    return labels.join(labels.groupBy("component").agg(F.count("*").alias("size")), "component").select(
+        node, "component", "size"
+    )
