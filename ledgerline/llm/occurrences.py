@@ -39,7 +39,7 @@ def batch_order(batch: pd.DataFrame) -> pd.DataFrame:
     return batch.sort_values(["content", "doc_id"], ignore_index=True)
 
 
-def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def deal_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts hashes by bucket, and where each bucket ends."""
     bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
     return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets))
@@ -57,7 +57,7 @@ def send(
     kind = np.uint64 if exact else np.uint32
 
     def parts(values: np.ndarray) -> list[bytes]:
-        order, ends = _dealt(values, buckets)
+        order, ends = deal_order(values, buckets)
         return [x.tobytes() for x in np.split(values[order].astype(kind), ends[:-1])]
 
     rest, wanted = parts(hashes), parts(asked) if asked is not None else [b""] * buckets
@@ -103,7 +103,7 @@ def mark_repeated(sent: DataFrame, exact: bool = True, asked: bool = False, ofte
 
 def answers(marked: pd.DataFrame, hashes: np.ndarray, buckets: int, column: str = "marks") -> np.ndarray:
     """The answer for each of the hashes that a batch sent (or asked for), in their order."""
-    order, ends = _dealt(hashes, buckets)
+    order, ends = deal_order(hashes, buckets)
     counts, found = np.diff(ends, prepend=0), np.zeros(len(hashes), bool)
     for bucket, marks in zip(marked["bucket"], marked[column]):
         if bucket >= 0 and counts[bucket]:

@@ -22,6 +22,11 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values[LOWER] if lower else values
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """The values that a rolling hash over bytes adds up."""
+    return _byte_values(False)[data]
+
+
 @lru_cache(8)
 def _powers(factor: int, bits: int) -> np.ndarray:
     out = np.full(1 << bits, factor, np.uint64)
