@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in a batch; numpy needs about sixty times as much memory for a moment.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 DEALT = "batch long, bucket int, keys binary, asked binary, note binary"
 MARKED = "batch long, bucket int, marks binary, often binary, note binary"

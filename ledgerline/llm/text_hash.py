@@ -27,15 +27,11 @@ def byte_hashes(data: np.ndarray) -> np.ndarray:
     return _byte_values(False)[data]
 
 
-@lru_cache(8)
-def _powers(factor: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, factor, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out, out=out)
-
-
 def _power(factor: int, n: int) -> np.ndarray:
-    return _powers(factor, max(16, (n - 1).bit_length() if n > 1 else 0))[:n]
+    """Powers 0 to n - 1, made anew each time: that is faster than holding them costs in memory."""
+    out = np.full(n, factor, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
