@@ -212,14 +212,15 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
 
 def group_documents(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``group``.
 
     Words lie between ASCII white space, with A-Z lower-cased. Two documents are
     linked when their sets of five-word shingles are at least ``ALIKE`` per cent
     alike; fewer words are one shingle. ``component_id`` is the smallest ``doc_id``
     that links reach. Null, empty and blank texts have no shingles and no links.
     Repeated rows are linked with each other; a group without any id has a null
-    ``component_id``.
+    ``component_id``. ``group`` tells groups apart even where ids repeat, and is null
+    without shingles.
     """
     sets = durable(shingle_sets(documents))
     distinct = sets.where("tokens IS NOT NULL").drop("doc_id", "text_key").dropDuplicates(["set_key"])
@@ -227,8 +228,9 @@ def group_documents(documents: DataFrame) -> DataFrame:
     owned = sets.drop("tokens", "n_first").join(joined, F.col("set_key") == F.col("node"), "left")
     owned = owned.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")))
     least = owned.where("`group` IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
+    smallest = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return owned.join(least, "group", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", smallest.alias("component_id"), "group"
     )
 
 
@@ -240,8 +242,7 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """
     groups = group_documents(documents)
     rows = F.struct("doc_id", "text_key")
-    by = F.coalesce(F.col("component_id").cast("string"), F.hex("text_key"))
-    kept = groups.where("n_shingles > 0").groupBy(by.alias("by")).agg(F.min(rows).alias("kept"))
+    kept = groups.where("`group` IS NOT NULL").groupBy("group").agg(F.min(rows).alias("kept"))
     kept = kept.select(F.col("kept.doc_id").alias("_doc"), F.col("kept.text_key").alias("_key"))
     marked = documents.withColumn("_text", text_key(F.col("text")))
     same = (F.col("_text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
