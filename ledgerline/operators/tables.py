@@ -3,8 +3,9 @@
 A table is replaced in two steps. The new rows are first written to a fresh
 staging folder under the shared work folder; only when that write succeeds is
 the table overwritten from the staged copy. A failure while staging leaves the
-table untouched; a failure while overwriting leaves the staged copy in place
-(its path is in the raised error) so the replace can be repeated from it. The
+table untouched. Before overwriting, the table's properties record where the staged
+rows are; when the overwrite is cut short, even by the loss of the whole process,
+``finish_pending_replace`` repeats it, and every merge does so before it reads. The
 staged read also cuts the lineage between the table and a result computed from
 it, which Spark requires before overwriting a table it is reading.
 """
@@ -15,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import align_to_target, latest_per_key, upsert
 from ledgerline.sources.logs import LOG_FIELDS
@@ -76,29 +78,47 @@ def stage(df: DataFrame, label: str) -> str:
     return path
 
 
-def replace_from_stage(spark: SparkSession, path: str, name: str, dynamic_partitions: bool = False) -> None:
-    """Overwrite table ``name`` from the staged rows at ``path``, by column name.
+#: Table property that holds the write mode and staged path of an unfinished replace.
+PENDING = "ledgerline.pending_replace"
 
-    With ``dynamic_partitions`` only the partitions present in the staged rows
-    are replaced. The staged folder is removed only after the overwrite
-    succeeds.
-    """
-    staged = spark.read.parquet(path)
-    target_columns = spark.table(name).columns
+
+def _overwrite(spark: SparkSession, path: str, name: str, mode: str) -> None:
+    """Overwrites ``name`` from its recorded staged rows, then forgets and removes them."""
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key)
     try:
-        if dynamic_partitions:
-            spark.conf.set(mode_key, "dynamic")
-        align_to_target(staged, target_columns).write.insertInto(name, overwrite=True)
+        spark.conf.set(mode_key, mode)
+        align_to_target(spark.read.parquet(path), spark.table(name).columns).write.insertInto(name, overwrite=True)
     except Exception as exc:
         raise StagedReplaceError(name, path, exc) from exc
     finally:
         spark.conf.set(mode_key, previous)
     spark.catalog.refreshTable(name)
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{PENDING}')")
     _delete_path(spark, path)
 
 
+def replace_from_stage(spark: SparkSession, path: str, name: str, dynamic_partitions: bool = False) -> None:
+    """Overwrite table ``name`` from the staged rows at ``path``, by column name.
+
+    With ``dynamic_partitions`` only the partitions present in the staged rows
+    are replaced. The staged folder is removed only after the overwrite succeeds.
+    """
+    mode = "dynamic" if dynamic_partitions else "static"
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{PENDING}' = '{mode}|{path}')")
+    _overwrite(spark, path, name, mode)
+
+
+def finish_pending_replace(spark: SparkSession, name: str) -> bool:
+    """Repeats a replace of ``name`` that was cut short; returns whether there was one."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == PENDING).first()
+    if found is None:
+        return False
+    mode, path = found["value"].split("|", 1)
+    _overwrite(spark, path, name, mode)
+    return True
+
+
 def rewrite_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the rows of table ``name`` with ``df``, which may read that table.
 
@@ -131,6 +151,7 @@ def create_or_merge(
         if dedup_first_load:
             first = latest_per_key(batch, keys, version, tie_break)
         return save_table(first, name)
+    finish_pending_replace(spark, name)
     stored = spark.table(name)
     merged = upsert(stored, batch, keys, version, [c for c in tie_break if c in stored.columns],
                     columns=stored.columns, batch_first=batch_first)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.merge import PRIORITY, latest_per_key, rank_versions, union_sides, upsert
 from ledgerline.operators.stamps import CURRENT_NAMES, stamp_batch, stamp_load_time
 from ledgerline.operators.tables import (
+    finish_pending_replace,
     replace_from_stage,
     save_table,
     stage,
@@ -174,6 +175,7 @@ def replay_schedule(
             raise ValueError(f"table {table} does not exist and no initial rows were given")
         seed = add_part(initial) if add_part else initial
         save_table(seed, table, partition_by=[part_col] if part_col else ())
+    finish_pending_replace(spark, table)
     done = _done_runs(spark, audit_table)
     runs = schedule.select("run_id", "base_dt", "p_hh", "loaded_at").orderBy("run_id").collect()
     for run in runs:

@@ -297,14 +297,13 @@ def error_rate_by_path_hour(final: DataFrame) -> DataFrame:
 def client_sessions(final: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each client's requests grouped into sessions split by more than ``gap_minutes`` of silence.
 
-    Built on Spark's session windows, which merge sessions inside each map
-    partition before the shuffle. A gap of exactly ``gap_minutes`` continues
-    a session, so the window gap is one microsecond longer.
+    A gap of exactly ``gap_minutes`` continues a session, as Spark's session windows
+    include their end point.
     """
     timed = final.withColumn("_t", event_time(F.col("time"))).where(
         F.col("clientIp").isNotNull() & F.col("_t").isNotNull()
     )
-    window = F.session_window(F.col("_t"), f"{gap_minutes} minutes 1 microsecond")
+    window = F.session_window(F.col("_t"), f"{gap_minutes} minutes")
     return timed.groupBy("clientIp", window.alias("_s")).agg(
         F.min("_t").alias("session_start"),
         F.max("_t").alias("session_end"),

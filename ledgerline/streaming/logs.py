@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.merge import latest_per_key
-from ledgerline.operators.tables import replace_from_stage, save_table, stage, table_exists
+from ledgerline.operators.tables import finish_pending_replace, replace_from_stage, save_table, stage, table_exists
 from ledgerline.plans.ingest import KEY, STORED_COLUMNS, TIE_BREAK, VERSION
 from ledgerline.plans.log_reports import all_null, is_server_error
 from ledgerline.plans.retail import line_revenue
@@ -81,6 +81,7 @@ def merge_folders(batch_lines: DataFrame, table: str, loaded_at: dt.datetime | N
     """
     spark = batch_lines.sparkSession
     spark.catalog.refreshTable(table)
+    finish_pending_replace(spark, table)
     records = parse_log_records(batch_lines, keep=["dt", "hh"])
     base = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     order = folder_order(batch_lines)
