@@ -15,23 +15,26 @@ from pyspark.sql import functions as F
 
 #: Text in a batch; numpy needs about sixty times as much memory for a moment.
 BATCH_BYTES = 2 << 20
+#: Text whose hashes meet in one bucket.
+BUCKET_BYTES = 8 << 20
 
 DEALT = "batch long, bucket int, keys binary, asked binary, note binary"
 MARKED = "batch long, bucket int, marks binary, often binary, note binary"
 
 
 def deal_documents(documents: DataFrame) -> tuple[DataFrame, int]:
-    """``documents`` with ``batch`` and ``content``, and the number of batches.
+    """``documents`` with ``batch`` and ``content``, and the number of buckets for their hashes.
 
     Batches depend on the whole row, so copies of one text spread over all of them.
     """
     spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BATCH_BYTES))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batches, buckets = max(tasks, -(-size // BATCH_BYTES)), max(tasks, -(-size // BUCKET_BYTES))
     content = F.xxhash64("text")
     return documents.select(
         "*", content.alias("content"), F.pmod(F.xxhash64("doc_id", content), F.lit(batches)).alias("batch")
-    ), batches
+    ), buckets
 
 
 def batch_order(batch: pd.DataFrame) -> pd.DataFrame:
