@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerline.functions.json_checks import object_map
+from ledgerline.functions.json_checks import object_map, value_type
+from ledgerline.functions.json_text import as_json_object
 
 # Personal fields a payload may carry.
 PAYLOAD_FIELDS = ["email", "password", "name", "phoneNumber", "address"]
 
-PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in PAYLOAD_FIELDS])
-
 MASK = "***"
 
 
 def payload_struct(text: Column) -> Column:
-    """The five personal fields of a payload object (exact key case); nulls when not an object."""
-    parsed = F.from_json(text, PAYLOAD_SCHEMA)
-    return F.when(F.startswith(F.schema_of_variant(F.try_parse_json(text)), F.lit("OBJECT")), parsed)
+    """The five personal fields of a payload object, from keys of exactly those names.
+
+    A field is null when its value is not a JSON string, and all are null when
+    the text is not one JSON object.
+    """
+    payload = as_json_object(text)
+
+    def text_under(key: str) -> Column:
+        value = F.try_variant_get(payload, f"$['{key}']", "variant")
+        return F.when(value_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    return F.struct(*[text_under(n).alias(n) for n in PAYLOAD_FIELDS])
 
 
 def masked_payload(text: Column) -> Column:

@@ -10,27 +10,27 @@ totals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json_checks import (
-    as_variant,
     has_extra_key,
     has_wrong_case_key,
     is_int32,
-    is_json_object,
     is_three_digits,
     lacks_a_field,
-    object_field,
     object_map,
     type_class,
     value_type,
 )
+from ledgerline.functions.json_text import as_json_object, is_json_object
 from ledgerline.functions.network import canonical_ip
 from ledgerline.functions.payloads import PAYLOAD_FIELDS, changed_keys, masked_payload, payload_struct
 from ledgerline.operators.tables import save_table
 from ledgerline.plans.retail import approx_distinct, ranked_top
-from ledgerline.sources.logs import LOG_FIELDS, event_time, is_blank, is_log_file
+from ledgerline.sources.logs import LOG_FIELDS, event_time, hour_of, is_blank, is_log_file
 
 
 def is_error(status: Column) -> Column:
@@ -66,12 +66,16 @@ def approx_distinct_clients_per_hour(records: DataFrame) -> DataFrame:
 
 
 def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
-    """The k clients with the most records, with their share of all addressed records."""
+    """The k clients with the most records, with their share of all addressed records.
+
+    The total is a subquery over the counts per client, whose shuffle Spark
+    reuses, so the feed is parsed once.
+    """
     addressed = records.where(F.col("clientIp").isNotNull())
-    total = addressed.count()
     per_client = addressed.groupBy("clientIp").agg(F.count(F.lit(1)).alias("records"))
+    total = per_client.select(F.sum("records")).scalar()
     top = ranked_top(per_client, k, [F.col("records").desc(), F.col("clientIp").asc()])
-    return top.select("rank", "clientIp", "records", (F.col("records") / F.lit(total)).alias("share"))
+    return top.select("rank", "clientIp", "records", (F.col("records") / total).alias("share"))
 
 
 def heavy_hitter_clients(records: DataFrame, share: float = 0.01) -> DataFrame:
@@ -79,12 +83,12 @@ def heavy_hitter_clients(records: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from a two-phase aggregation (partial counts per map
     partition), so a client holding a large share of the feed costs one row
-    per partition in the shuffle; the threshold is a scalar total.
+    per partition in the shuffle; the threshold is a subquery over these counts.
     """
     addressed = records.where(F.col("clientIp").isNotNull())
-    total = addressed.count()
     counts = addressed.groupBy("clientIp").agg(F.count(F.lit(1)).alias("est_records"))
-    return counts.where(F.col("est_records") >= F.lit(share * total))
+    total = counts.select(F.sum("est_records")).scalar()
+    return counts.where(F.col("est_records") >= F.lit(share) * total)
 
 
 def duplicate_trace_report(records: DataFrame) -> DataFrame:
@@ -103,13 +107,12 @@ def late_records(records: DataFrame, allowed_lag_hours: float = 1.0) -> DataFram
     """Records whose event time is earlier than their folder's start minus the allowed lag."""
     start = F.concat(F.col("dt"), F.lit(" "), F.col("hh"), F.lit(":00:00")).try_cast("timestamp_ntz")
     timed = records.withColumns({"event_time": event_time(F.col("time")), "_start": start})
-    lag_us = F.lit(int(allowed_lag_hours * 3600 * 1_000_000))
-    late = timed.where(F.col("event_time").isNotNull() & (
-        F.unix_micros(F.col("event_time").cast("timestamp")) < F.unix_micros(F.col("_start").cast("timestamp")) - lag_us
-    ))
+    allowed = F.lit(dt.timedelta(hours=allowed_lag_hours))
+    late = timed.where(F.col("event_time") < F.col("_start") - allowed)
+    lag = F.col("_start") - F.col("event_time")
     return late.select(
         "dt", "hh", "file_name", "line_no", "traceId", "event_time",
-        F.timestamp_diff("SECOND", F.col("event_time"), F.col("_start")).cast("bigint").alias("lag_seconds"),
+        lag.cast("interval second").cast("bigint").alias("lag_seconds"),
     )
 
 
@@ -141,11 +144,10 @@ def traffic_anomaly_hours(records: DataFrame, schedule: DataFrame, window: int =
 def line_defect(line: Column, parsed: Column | None = None) -> Column:
     """First defect of a raw log line, null for a good line.
 
-    ``parsed`` is the line already parsed to VARIANT (parsing once and
-    reusing it keeps the check to one JSON parse per line).
+    ``parsed`` is the line's JSON object as VARIANT, null when it is none (parsing
+    once and reusing it keeps the check to one JSON parse per line).
     """
-    v = as_variant(line) if parsed is None else parsed
-    obj = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+    v = as_json_object(line) if parsed is None else parsed
     trace = F.try_variant_get(v, "$['traceId']", "variant")
     elapsed = F.try_variant_get(v, "$['elapsedTimeMillis']", "variant")
     status = F.try_variant_get(v, "$['statusCode']", "variant")
@@ -154,7 +156,7 @@ def line_defect(line: Column, parsed: Column | None = None) -> Column:
     bad_status = status.isNotNull() & ~F.is_variant_null(status) & ~is_three_digits(status)
     return (
         F.when(is_blank(line), "blank")
-        .when(~obj, "not_json")
+        .when(v.isNull(), "not_json")
         .when(~F.coalesce(good_trace, F.lit(False)), "no_trace_id")
         .when(F.coalesce(bad_elapsed, F.lit(False)), "bad_elapsed")
         .when(F.coalesce(bad_status, F.lit(False)), "bad_status")
@@ -163,7 +165,7 @@ def line_defect(line: Column, parsed: Column | None = None) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines of scanned files with their defect (null when good)."""
-    scanned = lines.where(is_log_file(F.col("file_name"))).withColumn("_v", as_variant(F.col("line")))
+    scanned = lines.where(is_log_file(F.col("file_name"))).withColumn("_v", as_json_object(F.col("line")))
     return scanned.withColumn("reason", line_defect(F.col("line"), F.col("_v"))).drop("_v")
 
 
@@ -286,9 +288,8 @@ def top_paths(final: DataFrame, k: int = 5) -> DataFrame:
 
 def error_rate_by_path_hour(final: DataFrame) -> DataFrame:
     timed = final.withColumn("_t", event_time(F.col("time"))).where(F.col("path").isNotNull() & F.col("_t").isNotNull())
-    hour = F.date_trunc("hour", F.col("_t").cast("timestamp")).cast("timestamp_ntz")
     return (
-        timed.groupBy("path", hour.alias("event_hour"))
+        timed.groupBy("path", hour_of(F.col("_t")).alias("event_hour"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(is_error(F.col("statusCode")), 1)).alias("errors"))
         .withColumn("error_rate", F.col("errors") / F.col("requests"))
     )

@@ -11,7 +11,8 @@ lenient reader rules are defined once:
   null;
 * a number, boolean, object or array in a text field is kept as its JSON text;
 * ``elapsedTimeMillis`` is kept only when it is a JSON integer within 32 bits;
-* a line that is not one JSON object gives a record of nine nulls.
+* a line that is not exactly one valid JSON object (see
+  :mod:`ledgerline.functions.json_text`) gives a record of nine nulls.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from ledgerline.functions.json_text import is_json_object
+
 # The nine fields of a log record, in stored order, with the reader's types.
 LOG_FIELDS = [
     "traceId",
@@ -84,7 +87,8 @@ def parse_log_records(lines: DataFrame, line_col: str = "line", keep: list[str]
     front of the nine fields (for example dt, hh, file_name, line_no).
     """
     keep = keep or []
-    parsed = F.from_json(F.col(line_col), LOG_SCHEMA, {"mode": "PERMISSIVE"})
+    line = F.col(line_col)
+    parsed = F.when(is_json_object(line), F.from_json(line, LOG_SCHEMA, {"mode": "PERMISSIVE"}))
     return (
         lines.where(~is_blank(F.col(line_col)))
         .select(*keep, parsed.alias("_r"))
@@ -178,6 +182,12 @@ class LogFeed:
         return parse_log_records(self.all_lines(), keep=list(keep))
 
 
+def hour_of(moment: Column) -> Column:
+    """The start of a timestamp_ntz's hour, without passing through the session's time zone."""
+    seconds = F.date_part(F.lit("SECOND"), moment)
+    return moment - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(moment), seconds)
+
+
 def event_time(time: Column) -> Column:
     """Event time as timestamp_ntz when the text has the exact delivered form, else null.
 
