@@ -57,6 +57,17 @@ def _delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def publish_folder(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished folder its final name, so that readers see all of it or none."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise FileExistsError(path)
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {written} to {path}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog holds a table or view of that name."""
     return spark.catalog.tableExists(name)

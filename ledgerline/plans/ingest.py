@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.merge import PRIORITY, latest_per_key, rank_versions, union_sides, upsert
+from ledgerline.operators.merge import PRIORITY, latest_per_key, union_sides
 from ledgerline.operators.stamps import CURRENT_NAMES, stamp_batch, stamp_load_time
 from ledgerline.operators.tables import (
     finish_pending_replace,
@@ -106,25 +106,27 @@ def _merge_with_audit(spark: SparkSession, table: str, batch: DataFrame, keys: S
                       partition_col: str | None = None) -> tuple[int, int, int, int]:
     """Merge ``batch`` into ``table`` through staging; return (inserted, replaced, kept, table_rows).
 
-    Key presence on each side is computed in the same window partitioning as
-    the merge itself, so the audit adds no shuffle. With ``partition_col`` only
-    the table partitions holding batch keys are read and rewritten.
+    The winner and the sides that hold the key come from one aggregation, whose
+    partial step leaves one row per key and map task: a key with very many rows,
+    such as the null key of all unreadable lines, costs no more than others. With
+    ``partition_col`` only the table partitions holding batch keys are read and
+    rewritten.
     """
     stored = spark.table(table)
     columns = stored.columns
     if partition_col is not None:
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         stored = stored.where(F.col(partition_col).isin(touched))
-    both = union_sides(stored, batch, columns)
-    by_key = Window.partitionBy(*keys)
-    both = both.withColumns(
-        {
-            "_has_stored": F.max(1 - F.col(PRIORITY)).over(by_key),
-            "_has_batch": F.max(F.col(PRIORITY)).over(by_key),
-        }
-    )
-    priority = PRIORITY if (batch_first or version is None) else None
-    merged = latest_per_key(both, keys, version, [c for c in tie_break if c in columns], priority)
+    # Structs compare field by field with nulls lowest, as the merge order does.
+    order = [version] if version is not None else []
+    order += [PRIORITY] if (batch_first or version is None) else []
+    order += [c for c in tie_break if c in columns and c not in keys]
+    order = list(dict.fromkeys(order + [c for c in columns + [PRIORITY] if c not in keys]))
+    merged = union_sides(stored, batch, columns).groupBy(*keys).agg(
+        F.max(F.struct(*order)).alias("_best"),
+        F.max(1 - F.col(PRIORITY)).alias("_has_stored"),
+        F.max(PRIORITY).alias("_has_batch"),
+    ).select(*keys, "_best.*", "_has_stored", "_has_batch")
     path = stage(merged, f"merge-{table}")
     staged = spark.read.parquet(path)
     counts = staged.agg(

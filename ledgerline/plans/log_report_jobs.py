@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
-from ledgerline.operators.tables import save_table
+from ledgerline.operators.tables import new_staging_path, publish_folder, save_table, stage
 from ledgerline.plans import log_reports as R
-from ledgerline.plans.ingest import version_history
+from ledgerline.plans.ingest import STORED_COLUMNS, catch_up, version_history
 from ledgerline.plans.log_jobs import (
     feed_of,
     final_log_table,
@@ -21,7 +21,7 @@ from ledgerline.plans.log_jobs import (
     schedule_of,
     stored_of,
 )
-from ledgerline.sources.logs import LOG_FIELDS, parse_log_records
+from ledgerline.sources.logs import parse_log_records
 
 
 def feed_records(spark: SparkSession, tables_dir: str, keep=("dt", "hh")) -> DataFrame:
@@ -77,8 +77,17 @@ def traffic_anomaly_hours(spark, tables_dir):
 
 
 def log_line_quarantine(spark, tables_dir):
-    """Bad lines with reasons, saved as a quarantine table; good lines go on to the merge."""
-    return R.quarantine_lines(lines_of(spark, tables_dir), fresh_name("log_quarantine"))
+    """Bad lines with reasons, saved as a quarantine table; good lines go on to the merge.
+
+    Each line is checked once. ``<table>_hours`` holds the good and bad lines per
+    hour folder, and ``<table>_merged`` the log table that the good lines leave.
+    """
+    table = fresh_name("log_quarantine")
+    checked = spark.read.parquet(stage(R.classify_lines(lines_of(spark, tables_dir)), table))
+    save_table(R.line_health_per_hour(checked), f"{table}_hours")
+    good = parse_log_records(checked.where(F.col("reason").isNull()), keep=["dt", "hh"])
+    save_table(catch_up(stored_of(spark, tables_dir), good, schedule_of(spark, tables_dir)), f"{table}_merged")
+    return save_table(R.bad_lines(checked), table)
 
 
 def log_validation_summary(spark, tables_dir):
@@ -125,9 +134,12 @@ def log_table_sql(spark, tables_dir):
 
 
 def trace_history(spark, tables_dir):
-    """Every version of every trace across all loads, saved as a history table."""
+    """Every version of every trace across all loads, saved as a history table beside the current one."""
     history = version_history(stored_of(spark, tables_dir), feed_records(spark, tables_dir), schedule_of(spark, tables_dir))
-    return save_table(history, fresh_name("log_ingest_history"))
+    table = fresh_name("log_ingest")
+    versions = save_table(history, f"{table}_history")
+    save_table(versions.where("is_current").select(*STORED_COLUMNS), table)
+    return versions
 
 
 def trace_status_transitions(spark, tables_dir):
@@ -151,22 +163,22 @@ EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def export_by_hour(final: DataFrame, path: str) -> DataFrame:
     """Write the table as JSON Lines under ``p_dt=<date>/p_hh=<hour>`` folders and read it back.
 
-    The job commit publishes all folders at once, so a folder is written
-    completely or not at all. Load times keep their microseconds, and the
-    folder values are read back as text, so '08' stays '08'.
+    The folders are written under another name and renamed together when all are
+    complete. Load times keep their microseconds, and the folder values are read
+    back as text, so '08' stays '08'.
     """
+    spark = final.sparkSession
+    unfinished = f"{path.rstrip('/')}.unfinished"
     final.write.mode("errorifexists").partitionBy("p_dt", "p_hh").option(
         "timestampFormat", EXPORT_TIME_FORMAT
-    ).json(path)
-    spark = final.sparkSession
+    ).json(unfinished)
+    publish_folder(spark, unfinished, path)
     schema = "traceId string, clientIp string, time string, path string, method string, request string, " \
              "response string, statusCode string, elapsedTimeMillis int, etl_cre_dtm timestamp, p_dt string, p_hh string"
     return spark.read.schema(schema).option("timestampFormat", EXPORT_TIME_FORMAT).json(path)
 
 
 def export_log_table_by_hour(spark, tables_dir):
-    from ledgerline.operators.tables import new_staging_path
-
     return export_by_hour(final_log_table(spark, tables_dir), new_staging_path(spark, "log-export"))
 
 

@@ -28,7 +28,6 @@ from ledgerline.functions.json_checks import (
 from ledgerline.functions.json_text import as_json_object, is_json_object
 from ledgerline.functions.network import canonical_ip
 from ledgerline.functions.payloads import PAYLOAD_FIELDS, changed_keys, masked_payload, payload_struct
-from ledgerline.operators.tables import save_table
 from ledgerline.plans.retail import approx_distinct, ranked_top
 from ledgerline.sources.logs import LOG_FIELDS, event_time, hour_of, is_blank, is_log_file
 
@@ -169,22 +168,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return scanned.withColumn("reason", line_defect(F.col("line"), F.col("_v"))).drop("_v")
 
 
-def quarantine_lines(lines: DataFrame, quarantine_table: str | None = None) -> DataFrame:
-    """Unusable lines of scanned files with the first reason that applies.
+def quarantine_lines(lines: DataFrame) -> DataFrame:
+    """Unusable lines of scanned files with the first reason that applies."""
+    return bad_lines(classify_lines(lines))
 
-    With ``quarantine_table`` the bad lines are also saved as that table.
-    """
-    bad = classify_lines(lines).where(F.col("reason").isNotNull()).select(
-        "dt", "hh", "file_name", "line_no", "reason", "line"
-    )
-    if quarantine_table:
-        save_table(bad, quarantine_table)
-    return bad
+
+def bad_lines(classified: DataFrame) -> DataFrame:
+    """The classified lines that have a defect."""
+    return classified.where(F.col("reason").isNotNull()).select("dt", "hh", "file_name", "line_no", "reason", "line")
 
 
-def line_health_per_hour(lines: DataFrame) -> DataFrame:
-    """Good and bad line counts per hour folder of scanned files."""
-    return classify_lines(lines).groupBy("dt", "hh").agg(
+def line_health_per_hour(classified: DataFrame) -> DataFrame:
+    """Good and bad line counts per hour folder of classified lines."""
+    return classified.groupBy("dt", "hh").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("good_lines"),
         F.count("reason").alias("bad_lines"),
     )

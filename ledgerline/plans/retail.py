@@ -145,12 +145,17 @@ def validate_sales(sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS, validation_reason().alias("reason"))
 
 
-def quarantine_sales(sales: DataFrame, quarantine_table: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split records: write rejects to ``quarantine_table``; return (usable, rejects, counts per reason)."""
+def quarantine_sales(sales: DataFrame, quarantine_table: str) -> DataFrame:
+    """Every record with its first failing rule, null when usable.
+
+    Rejects are written to ``quarantine_table`` and the number of records per
+    reason ('ok' for usable ones) to ``<quarantine_table>_reasons``.
+    """
     checked = validate_sales(sales)
-    rejects = save_table(checked.where(F.col("reason").isNotNull()), quarantine_table)
-    counts = checked.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason")).count()
-    return checked.where(F.col("reason").isNull()).drop("reason"), rejects, counts
+    save_table(checked.where(F.col("reason").isNotNull()), quarantine_table)
+    reasons = checked.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason"))
+    save_table(reasons.agg(F.count(F.lit(1)).alias("records")), f"{quarantine_table}_reasons")
+    return checked
 
 
 def month_start(date: Column) -> Column:
@@ -185,19 +190,29 @@ def product_share_of_store(sales: DataFrame) -> DataFrame:
 def revenue_pareto_products(sales: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The smallest set of top-revenue products reaching ``threshold`` of all revenue.
 
-    The running sum is a window over the per-product totals (one row per
-    product), ordered by revenue then product ID.
+    Products are ordered by revenue, then ID. They are first dealt into bands of
+    similar revenue, about 1.5 percent wide: a window over the band totals (a few
+    thousand rows at most, however many products there are) says what precedes
+    each band, and the running sums inside the bands are windows of their own.
     """
-    products = product_totals(sales).where(F.col("revenue") > 0).select("Product_ID", "revenue")
-    order = Window.orderBy(F.col("revenue").desc(), F.col("Product_ID").asc())
-    running = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("revenue").over(Window.partitionBy())
-    ranked = products.select(
+    products = product_totals(sales).where(F.col("revenue") > 0).select(
+        "Product_ID", "revenue", F.floor(F.log(F.col("revenue").cast("double")) * 64).alias("_band")
+    )
+    higher = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = products.groupBy("_band").agg(F.sum("revenue").cast(MONEY).alias("_sum"), F.count(F.lit(1)).alias("_n")).select(
+        "_band",
+        F.coalesce(F.sum("_sum").over(higher), F.lit(0)).cast(MONEY).alias("_sum_above"),
+        F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_n_above"),
+        F.sum("_sum").over(Window.partitionBy()).cast("double").alias("_total"),
+    )
+    order = Window.partitionBy("_band").orderBy(F.col("revenue").desc(), F.col("Product_ID").asc())
+    running = F.col("_sum_above") + F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = products.join(bands, "_band").select(
         "Product_ID",
         "revenue",
-        F.row_number().over(order).cast("int").alias("rank"),
-        (running.cast("double") / total.cast("double")).alias("cum_share"),
-        ((running - F.col("revenue")).cast("double") / total.cast("double")).alias("_before"),
+        (F.col("_n_above") + F.row_number().over(order)).cast("int").alias("rank"),
+        (running.cast("double") / F.col("_total")).alias("cum_share"),
+        ((running - F.col("revenue")).cast("double") / F.col("_total")).alias("_before"),
     )
     return ranked.where(F.col("_before") < threshold).select("rank", "Product_ID", "revenue", "cum_share")
 

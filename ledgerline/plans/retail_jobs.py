@@ -47,9 +47,8 @@ def weekly_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All records with their first failing rule; rejects also go to a quarantine table."""
-    _, _, _ = retail.quarantine_sales(sales_of(spark, tables_dir), f"sales_quarantine_{uuid.uuid4().hex[:12]}")
-    return retail.validate_sales(sales_of(spark, tables_dir))
+    """All records with their first failing rule; rejects and counts per reason also go to tables."""
+    return retail.quarantine_sales(sales_of(spark, tables_dir), f"sales_quarantine_{uuid.uuid4().hex[:12]}")
 
 
 def monthly_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Structured Streaming over the log feed and the sales feed.
 
-Log files are read as a file stream of ``<root>/<dt>/<hh>/log-*.json``; each
-file arrives whole, so every record keeps its folder, file name and line
-number. Hour folders arrive in (dt, hh) order. Every job processes a
+Log files are read as a file stream of ``<root>/<dt>/<hh>/log-*.json``, and
+every line keeps its folder and file name. Hour folders arrive in (dt, hh)
+order. Every job processes a
 micro-batch in ``foreachBatch`` with the batch's folders taken in order, so a
 micro-batch holding several folders gives the same result as one micro-batch
 per folder, and results never depend on where the batch boundaries fall.
@@ -24,27 +24,25 @@ from ledgerline.operators.tables import finish_pending_replace, replace_from_sta
 from ledgerline.plans.ingest import KEY, STORED_COLUMNS, TIE_BREAK, VERSION
 from ledgerline.plans.log_reports import all_null, is_server_error
 from ledgerline.plans.retail import line_revenue
-from ledgerline.sources.logs import LOG_FILE_GLOB, event_time, parse_log_records
+from ledgerline.sources.logs import LOG_FILE_GLOB, event_time, hour_of, parse_log_records
 
-LINE_SCHEMA = "dt string, hh string, file_name string, line_no int, line string"
+def log_line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                    numbered: bool = False) -> DataFrame:
+    """A stream of raw log lines (dt, hh, file_name, line) from log-*.json files.
 
-
-def log_line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw log lines (dt, hh, file_name, line_no, line) from log-*.json files.
-
-    Each file is read whole and split on ``\\n``, which numbers its lines.
+    With ``numbered`` lines also carry their line_no. Each file is then read
+    whole and split on ``\\n``, so it must fit in an executor's memory.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("wholetext", numbered).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{root.rstrip('/')}/*/*/{LOG_FILE_GLOB}")
     parts = F.split(F.col("_metadata.file_path"), "/")
-    return files.select(
-        F.element_at(parts, -3).alias("dt"),
-        F.element_at(parts, -2).alias("hh"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
-    ).select("dt", "hh", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    folder = [F.element_at(parts, i).alias(name) for i, name in ((-3, "dt"), (-2, "hh"), (-1, "file_name"))]
+    if not numbered:
+        return files.select(*folder, F.col("value").alias("line"))
+    lines = files.select(*folder, F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"))
+    return lines.select("dt", "hh", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def folder_order(batch: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def merge_folders(batch_lines: DataFrame, table: str, loaded_at: dt.datetime | N
     records = parse_log_records(batch_lines, keep=["dt", "hh"])
     base = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     order = folder_order(batch_lines)
-    stamped = records.join(F.broadcast(order), ["dt", "hh"]).select(
+    stamped = records.join(order, ["dt", "hh"]).select(
         *[F.col(c) for c in STORED_COLUMNS[:9]],
         F.col("dt").alias("p_dt"),
         F.col("hh").alias("p_hh"),
@@ -115,60 +113,69 @@ def stream_log_ingest(spark: SparkSession, root: str, table: str, checkpoint: st
 
 # ---- status counts with a watermark ---------------------------------------------
 
-COUNTS_SCHEMA = "window_start timestamp_ntz, statusCode string, records bigint"
-MARK_SCHEMA = "max_event_time timestamp_ntz"
+# Each table is partitioned by micro-batch, so a repeated micro-batch replaces its own rows.
+COUNTS_SCHEMA = "window_start timestamp_ntz, statusCode string, records bigint, batch_id bigint"
+FOLDERS_SCHEMA = "dt string, hh string, max_event_time timestamp_ntz, dropped bigint, batch_id bigint"
+
+
+def _replace_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Make ``rows`` the only rows that ``table`` holds for a micro-batch."""
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {{rows}}", rows=rows
+    )
 
 
-def count_with_watermark(batch_lines: DataFrame, counts_table: str, mark_table: str, dropped_table: str,
+def count_with_watermark(batch_lines: DataFrame, batch_id: int, counts_table: str, folders_table: str,
                          delay_hours: int = 2) -> None:
-    """Add one micro-batch's on-time records to the per-hour, per-status counts.
+    """Store one micro-batch's on-time records, counted per event hour and status.
 
-    The watermark of folder i is the greatest event time of all earlier
-    folders (earlier micro-batches, kept in ``mark_table``, and earlier
-    folders of this batch) minus ``delay_hours``; records below it are dropped
-    and counted per folder in ``dropped_table``.
+    The watermark of a folder is the greatest event time of all earlier folders
+    (those of earlier micro-batches, kept in ``folders_table``, and earlier ones
+    of this batch) minus ``delay_hours``. Records below it are not counted;
+    ``folders_table`` says how many there were per folder. Running a
+    micro-batch again gives the same tables.
     """
     spark = batch_lines.sparkSession
-    for t in (counts_table, mark_table, dropped_table):
+    for t in (counts_table, folders_table):
         spark.catalog.refreshTable(t)
-    records = parse_log_records(batch_lines, keep=["dt", "hh"]).withColumn("_t", event_time(F.col("time"))) \
+    timed = parse_log_records(batch_lines, keep=["dt", "hh"]).withColumn("_t", event_time(F.col("time"))) \
         .where(F.col("_t").isNotNull())
-    prior = spark.table(mark_table).agg(F.max("max_event_time").alias("m")).first()["m"]
-    per_folder = records.groupBy("dt", "hh").agg(F.max("_t").alias("_fmax"))
+    prior = spark.table(folders_table).where(F.col("batch_id") < batch_id).select(F.max("max_event_time")).scalar()
+    per_folder = timed.groupBy("dt", "hh").agg(F.max("_t").alias("max_event_time"))
     earlier = Window.orderBy("dt", "hh").rowsBetween(Window.unboundedPreceding, -1)
-    prior_lit = F.lit(prior).cast("timestamp_ntz")
-    marks = per_folder.select(
-        "dt", "hh", "_fmax",
-        F.greatest(F.max("_fmax").over(earlier), prior_lit).alias("_seen"),
-    ).withColumn("_mark", F.col("_seen") - F.expr(f"INTERVAL {delay_hours} HOURS"))
-    path = stage(marks, "stream-marks")
-    marks = spark.read.parquet(path)
-    judged = records.join(F.broadcast(marks.select("dt", "hh", "_mark")), ["dt", "hh"]).withColumn(
-        "_late", F.coalesce(F.col("_t") < F.col("_mark"), F.lit(False))
+    seen = F.greatest(F.max("max_event_time").over(earlier), prior)
+    marks = per_folder.withColumn("_mark", seen - F.lit(dt.timedelta(hours=delay_hours)))
+    late = F.coalesce(F.col("_t") < F.col("_mark"), F.lit(False))
+    judged = timed.join(marks, ["dt", "hh"]).withColumn("_late", late)
+    kept = judged.where(~F.col("_late")).groupBy(hour_of(F.col("_t")).alias("window_start"), "statusCode").agg(
+        F.count(F.lit(1)).alias("records")
     )
-    kept = judged.where(~F.col("_late")).groupBy(
-        F.date_trunc("hour", F.col("_t").cast("timestamp")).cast("timestamp_ntz").alias("window_start"), "statusCode"
-    ).agg(F.count(F.lit(1)).alias("records"))
-    dropped = judged.groupBy("dt", "hh").agg(F.count(F.when(F.col("_late"), 1)).alias("dropped"))
-    total = spark.table(counts_table).unionByName(kept).groupBy("window_start", "statusCode").agg(
-        F.sum("records").cast("bigint").alias("records")
+    _replace_batch(kept, counts_table, batch_id)
+    folders = judged.groupBy("dt", "hh", "max_event_time").agg(F.count(F.when(F.col("_late"), 1)).alias("dropped"))
+    _replace_batch(folders, folders_table, batch_id)
+
+
+def status_counts(spark: SparkSession, prefix: str) -> DataFrame:
+    """On-time records per event hour and status over all micro-batches so far."""
+    return current_table(spark, f"{prefix}_counts").groupBy("window_start", "statusCode").agg(
+        F.sum("records").alias("records")
     )
-    replace_from_stage(spark, stage(total, "stream-counts"), counts_table)
-    dropped.write.mode("append").saveAsTable(dropped_table)
-    marks.agg(F.max("_fmax").alias("max_event_time")).where(F.col("max_event_time").isNotNull()) \
-        .write.mode("append").saveAsTable(mark_table)
 
 
 def stream_status_counts(spark: SparkSession, root: str, prefix: str, checkpoint: str) -> DataFrame:
-    """Streaming count of on-time log records per event hour and status; returns the counts table."""
-    counts, marks, dropped = f"{prefix}_counts", f"{prefix}_marks", f"{prefix}_dropped"
-    if not table_exists(spark, counts):
-        save_table(spark.createDataFrame([], COUNTS_SCHEMA), counts)
-        save_table(spark.createDataFrame([], MARK_SCHEMA), marks)
-        save_table(spark.createDataFrame([], "dt string, hh string, dropped bigint"), dropped)
+    """Streaming count of on-time log records per event hour and status.
+
+    Keeps ``<prefix>_counts`` and, with the records dropped as late per folder,
+    ``<prefix>_folders``. Both belong to the one ``checkpoint`` that numbers the
+    micro-batches.
+    """
+    counts, folders = f"{prefix}_counts", f"{prefix}_folders"
+    for table, schema in ((counts, COUNTS_SCHEMA), (folders, FOLDERS_SCHEMA)):
+        if not table_exists(spark, table):
+            save_table(spark.createDataFrame([], schema), table, partition_by=["batch_id"])
     lines = log_line_stream(spark, root)
-    _run(lines.writeStream.foreachBatch(lambda df, _e: count_with_watermark(df, counts, marks, dropped)), checkpoint)
-    return current_table(spark, counts, marks, dropped)
+    _run(lines.writeStream.foreachBatch(lambda df, i: count_with_watermark(df, i, counts, folders)), checkpoint)
+    return status_counts(spark, prefix)
 
 
 # ---- first record per trace -----------------------------------------------------
@@ -202,7 +209,7 @@ def stream_trace_dedup(spark: SparkSession, root: str, out_table: str, checkpoin
         schema = T.StructType([T.StructField(c, T.IntegerType() if c == "elapsedTimeMillis" else T.StringType())
                                for c in DEDUP_COLUMNS])
         save_table(spark.createDataFrame([], schema), out_table)
-    lines = log_line_stream(spark, root)
+    lines = log_line_stream(spark, root, numbered=True)
     _run(lines.writeStream.foreachBatch(lambda df, _e: emit_first_records(df, out_table)), checkpoint)
     return current_table(spark, out_table)
 
@@ -216,6 +223,7 @@ def raise_alerts(folder_totals: DataFrame, alerts_table: str, threshold: float)
     """Replace the alert rows of the folders in this update, keeping those above ``threshold``."""
     spark = folder_totals.sparkSession
     spark.catalog.refreshTable(alerts_table)
+    finish_pending_replace(spark, alerts_table)
     updated = folder_totals.withColumn("error_share", F.col("server_errors") / F.col("records"))
     fresh = updated.where(F.col("error_share") > threshold)
     keep = spark.table(alerts_table).join(updated.select("dt", "hh"), ["dt", "hh"], "left_anti")
