@@ -1,8 +1,9 @@
 """The one rule for "this text is a JSON object", shared by readers, checks and payload parsing.
 
 Spark's JSON parsers stop at the end of the first value, so text after it goes
-unseen. Here the text is parsed as the only element of an array, which makes
-trailing text and a second object errors or a second element.
+unseen. Here the text must also be the only element of an array, where trailing
+text is an error and a second object a second element. That check skips over the
+values, so the text is still parsed only once.
 """
 
 from pyspark.sql import Column
@@ -15,15 +16,11 @@ def as_json_object(text: Column) -> Column:
     Single quotes, NaN, trailing text, a second object and repeated keys (of
     which no one value could be chosen) are all invalid.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    # Only a "]" after an object's end can close the array early; such text must also parse as a member.
-    whole = ~F.regexp_like(text, F.lit(r"\}\s*\]")) | F.try_parse_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}"))
-    ).isNotNull()
-    value = F.try_variant_get(listed, "$[0]", "variant")
-    is_object = F.startswith(F.schema_of_variant(value), F.lit("OBJECT"))
-    return F.when(is_object & alone & whole, value)
+    starts = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # Only a "]" in the text can close the array early; such text must also parse as a member.
+    whole = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(starts & alone & whole, F.try_parse_json(text))
 
 
 def is_json_object(text: Column) -> Column:

@@ -88,7 +88,8 @@ def parse_log_records(lines: DataFrame, line_col: str = "line", keep: list[str]
     """
     keep = keep or []
     line = F.col(line_col)
-    parsed = F.when(is_json_object(line), F.from_json(line, LOG_SCHEMA, {"mode": "PERMISSIVE"}))
+    # The check guards the text, not the parsed struct: Spark would repeat the parse for every field of a CASE.
+    parsed = F.from_json(F.when(is_json_object(line), line), LOG_SCHEMA, {"mode": "PERMISSIVE"})
     return (
         lines.where(~is_blank(F.col(line_col)))
         .select(*keep, parsed.alias("_r"))
