@@ -89,6 +89,18 @@ def stage(df: DataFrame, label: str) -> str:
     return path
 
 
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """One property of a table, null when it is not set."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == key).first()
+    return None if found is None else found["value"]
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str | None) -> None:
+    """Set one property of a table, or remove it when ``value`` is None."""
+    change = f"UNSET TBLPROPERTIES ('{key}')" if value is None else f"SET TBLPROPERTIES ('{key}' = '{value}')"
+    spark.sql(f"ALTER TABLE {name} {change}")
+
+
 #: Table property that holds the write mode and staged path of an unfinished replace.
 PENDING = "ledgerline.pending_replace"
 
@@ -105,7 +117,7 @@ def _overwrite(spark: SparkSession, path: str, name: str, mode: str) -> None:
     finally:
         spark.conf.set(mode_key, previous)
     spark.catalog.refreshTable(name)
-    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{PENDING}')")
+    set_table_property(spark, name, PENDING, None)
     _delete_path(spark, path)
 
 
@@ -116,16 +128,16 @@ def replace_from_stage(spark: SparkSession, path: str, name: str, dynamic_partit
     are replaced. The staged folder is removed only after the overwrite succeeds.
     """
     mode = "dynamic" if dynamic_partitions else "static"
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{PENDING}' = '{mode}|{path}')")
+    set_table_property(spark, name, PENDING, f"{mode}|{path}")
     _overwrite(spark, path, name, mode)
 
 
 def finish_pending_replace(spark: SparkSession, name: str) -> bool:
     """Repeats a replace of ``name`` that was cut short; returns whether there was one."""
-    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == PENDING).first()
-    if found is None:
+    pending = table_property(spark, name, PENDING)
+    if pending is None:
         return False
-    mode, path = found["value"].split("|", 1)
+    mode, path = pending.split("|", 1)
     _overwrite(spark, path, name, mode)
     return True
 

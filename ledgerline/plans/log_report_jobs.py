@@ -153,7 +153,7 @@ def duplicate_trace_report(spark, tables_dir):
 
 def member_link_components(spark, tables_dir):
     """Member emails linked through shared phone numbers into groups."""
-    pairs = R.request_emails_and_phones(final_log_table(spark, tables_dir))
+    pairs = spark.read.parquet(stage(R.request_emails_and_phones(final_log_table(spark, tables_dir)), "member-pairs"))
     return connected_components(pairs.select("email"), pairs, "email", "phone")
 
 

@@ -309,15 +309,18 @@ def client_sessions(final: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("_s")
 
 
-def payload_fields(final: DataFrame) -> DataFrame:
-    """Two rows per trace (request, response) with the five personal fields parsed out."""
+def payload_fields(final: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Two rows per trace (request, response) with the five personal fields parsed out.
+
+    ``keep`` names columns of the log table to carry along.
+    """
     keyed = final.where(F.col("traceId").isNotNull())
     sides = F.explode(F.array(
         F.struct(F.lit("request").alias("side"), payload_struct(F.col("request")).alias("p")),
         F.struct(F.lit("response").alias("side"), payload_struct(F.col("response")).alias("p")),
     ))
-    return keyed.select("traceId", sides.alias("_x")).select(
-        "traceId", F.col("_x.side").alias("side"), *[F.col("_x.p")[n].alias(n) for n in PAYLOAD_FIELDS]
+    return keyed.select("traceId", *keep, sides.alias("_x")).select(
+        "traceId", *keep, F.col("_x.side").alias("side"), *[F.col("_x.p")[n].alias(n) for n in PAYLOAD_FIELDS]
     )
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -97,21 +97,30 @@ def parse_log_records(lines: DataFrame, line_col: str = "line", keep: list[str]
     )
 
 
-def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_log_lines(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
     """Read log files as raw lines with dt, hh and file_name taken from each path.
 
     Lines are split on ``\\n`` only, so a stray carriage return stays inside its
-    line. Paths are files, folders or globs shaped ``.../<dt>/<hh>/<file>``.
+    line. Paths are files, folders or globs shaped ``.../<dt>/<hh>/<file>``. With
+    ``numbered`` each line also carries its 1-based line_no: files are still read in
+    blocks by many tasks, and a line's number is its place in the block after the
+    lines of the file's earlier blocks.
     """
     raw = spark.read.option("lineSep", "\n").text(paths)
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    return raw.select(
-        F.element_at(parts, -3).alias("dt"),
-        F.element_at(parts, -2).alias("hh"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.col("value").alias("line"),
+    parts = F.split(F.col("_path"), "/")
+    names = [F.element_at(parts, i).alias(name) for i, name in ((-3, "dt"), (-2, "hh"), (-1, "file_name"))]
+    line = F.col("value").alias("line")
+    if not numbered:
+        return raw.select(F.col("_metadata.file_path").alias("_path"), "value").select(*names, line)
+    placed = raw.select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), "value",
     )
+    blocks = placed.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    line_no = (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no")
+    return placed.join(blocks, ["_path", "_block"]).select(*names, line_no, line)
 
 
 def hour_glob(root: str, dt: str, hh: int | str) -> str:
@@ -172,15 +181,15 @@ class LogFeed:
         """Records of one hour folder under the fixed log schema."""
         return parse_log_records(self.hour_lines(dt, hh))
 
-    def all_lines(self) -> DataFrame:
-        """Every raw line of every log-*.json file of the feed."""
+    def all_lines(self, numbered: bool = False) -> DataFrame:
+        """Every raw line of every log-*.json file of the feed; files give line_no only when ``numbered``."""
         if self.root is not None:
-            return read_log_lines(self.spark, f"{self.root.rstrip('/')}/*/*/{LOG_FILE_GLOB}")
+            return read_log_lines(self.spark, f"{self.root.rstrip('/')}/*/*/{LOG_FILE_GLOB}", numbered)
         return self.lines.where(is_log_file(F.col("file_name")))
 
     def all_records(self, keep: tuple[str, ...] = ("dt", "hh")) -> DataFrame:
         """Records of all hour folders, with the folder columns in front."""
-        return parse_log_records(self.all_lines(), keep=list(keep))
+        return parse_log_records(self.all_lines("line_no" in keep), keep=list(keep))
 
 
 def hour_of(moment: Column) -> Column:
