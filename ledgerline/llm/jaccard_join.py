@@ -1,12 +1,13 @@
-"""Groups documents whose five-word shingles are at least 75 % alike, as a metric-space join."""
+"""Groups documents whose five-word shingles are at least 75 % alike, by the rarest shingles they share."""
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.occurrences import DEALT, answers, batch_order, deal_documents, mark_repeated, send
@@ -17,10 +18,12 @@ from ledgerline.operators.components import smallest_members
 SHINGLE_WORDS = 5
 #: Least similarity in per cent: 100 * intersection >= ALIKE * union.
 ALIKE = 75
-#: A shingle of so many documents says little about which of them are alike.
-COMMON = 64
+#: Numbers of documents that tell rarer shingles from more common ones.
+COMMON = (64, 512, 4096, 32768, 262144)
 #: Pivots of a large region, and documents of it that one task takes at a time.
 PIVOTS, PART = 16, 512
+#: A large region is split by the sizes of its sets, in steps of this ratio.
+SIZE_STEP = 1.05
 
 _SETS = "doc_id long, text_key binary, n_shingles long, set_key binary, tokens binary, n_first int"
 _LINKS = "a binary, b binary"
@@ -62,7 +65,8 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     def select(batch: pd.DataFrame, marked: pd.DataFrame) -> pd.DataFrame:
         batch, out = batch_order(batch), []
         hashes, edges = _shingle_sets(list(batch["text"]))
-        shared, common = (answers(marked, hashes, buckets, column) for column in ("marks", "often"))
+        shared = answers(marked, hashes, buckets)
+        common = sum(answers(marked, hashes, buckets, "often", i).astype(np.int8) for i in range(len(COMMON)))
         for doc_id, text, first, last in zip(batch["doc_id"], batch["text"], edges, edges[1:]):
             n, own = int(last - first), hashes[first:last]
             key = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
@@ -135,7 +139,7 @@ def _region_of(rows: pd.DataFrame) -> _Region:
 def _join_small(rows: pd.DataFrame) -> pd.DataFrame:
     """Links within each of the small regions that share a task."""
     links = []
-    for _, members in rows.groupby("pivot"):
+    for _, members in rows.groupby("region"):
         region = _region_of(members)
         links += [(region.keys[a], region.keys[b]) for a, b in _connected(region, len(region.keys))]
     return pd.DataFrame(links, columns=["a", "b"])
@@ -170,44 +174,87 @@ def _join_rest(members: pd.DataFrame, rest: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
+def _counted(places: DataFrame) -> DataFrame:
+    """Regions in which a pair is possible, with ``n_sets`` and ``n_inner``, the number of their inner sets."""
+    sizes = places.groupBy("region").agg(F.count("*").alias("n_sets"), F.count_if("inner").alias("n_inner"))
+    return places.join(sizes.where("n_sets > 1 AND n_inner > 0"), "region")
+
+
+def _regions(sets: DataFrame) -> DataFrame:
+    """``region``, ``set_key``, ``inner``, ``n_sets`` and ``n_inner``: where sets meet that may be alike.
+
+    If a shingle is the first that two sets share, what follows it in either bounds
+    what they have in common. That rules out most pairs that share only common
+    shingles, as these come last. The smaller set of a pair that is left must be
+    ``inner``: enough follows for a partner of its own size.
+    """
+    size, reach = F.col("n_shingles"), F.col("reach")
+    inner = (100 + ALIKE) * reach >= 2 * ALIKE * size
+    largest = F.floor((100 + ALIKE) * reach / ALIKE + 1e-9) - size  # partner that the reach allows
+    smallest = F.ceil(size * ALIKE / 100 - 1e-9)
+
+    first = F.udf(lambda blob, n: np.frombuffer(blob, np.int64)[:n].tolist(), "array<long>", useArrow=True)
+    known = (F.octet_length("tokens") / 8).cast("int")
+    starts = sets.select("set_key", "n_shingles", known.alias("known"), F.posexplode(first("tokens", "n_first")).alias("at", "token"))
+    starts = starts.select("set_key", size.cast("int").alias("n_shingles"), (F.col("known") - F.col("at")).alias("reach"), "token")
+    tokens = starts.groupBy("token").agg(
+        F.min("set_key").alias("region"), F.count("*").alias("n"), F.min(F.when(inner, size)).alias("least")
+    )
+    places = starts.join(tokens.where("n > 1 AND least IS NOT NULL"), "token").where(largest >= F.greatest("least", smallest))
+    places = places.groupBy("region", "set_key", "n_shingles").agg(F.max("reach").alias("reach"))
+    places = durable(_counted(places.withColumn("inner", inner)))
+
+    step = lambda n: F.floor(F.log(n.cast("double")) / math.log(SIZE_STEP))
+    steps = F.explode(F.sequence(step(smallest), step(F.least(largest, size)))).alias("step")
+    split = places.where(F.col("n_sets") > PART).select("region", "set_key", "inner", step(size).alias("own"), steps)
+    split = split.select(
+        F.concat("region", F.col("step").cast("string").cast("binary")).alias("region"),
+        "set_key",
+        (F.col("inner") & (F.col("step") == F.col("own"))).alias("inner"),
+    )
+    whole = places.where(F.col("n_sets") <= PART).select("region", "set_key", "inner", "n_sets", "n_inner")
+    return whole.unionByName(_counted(split))
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between set keys that connect all sets that are alike, and only these.
 
     ``sets`` has distinct ``set_key`` with ``n_shingles``, ``tokens`` and ``n_first``.
-    Among the sets that start with the same shingle one is the pivot, and a region
-    holds a pivot with all sets that it is the pivot of for some shingle. Two sets
-    that are alike share one of their first shingles, so they meet in a region: a set
-    at the border of several is copied to each. A large region is split into parts,
-    joined with a few pivots first, and then with the sets that these leave open.
+    Two sets that are alike share one of their first shingles, so they meet in its
+    region; shingles with the same smallest set share a region. A large region is
+    split by size, a set going wherever a smaller partner may be. If it is still
+    large, its parts are joined with a few pivots first, and then with the sets that
+    these leave open. Each pair has an inner set, so others are compared with inner
+    ones only.
     """
     slots = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    first = F.udf(lambda blob, n: np.frombuffer(blob, np.int64)[:n].tolist(), "array<long>", useArrow=True)
-    starts = sets.select("set_key", F.explode(first("tokens", "n_first")).alias("token"))
-    pivots = starts.groupBy("token").agg(F.min("set_key").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    places = durable(starts.join(pivots, "token").select("pivot", "set_key").distinct())
-    sizes = places.groupBy("pivot").agg(F.count("*").alias("n_sets"))
-    placed = places.join(sizes, "pivot").join(sets.drop("n_first"), "set_key")
-    slot = F.pmod(F.xxhash64("pivot"), F.lit(slots))
+    placed = durable(_regions(sets)).join(sets.drop("n_first"), "set_key")
+    slot = F.pmod(F.xxhash64("region"), F.lit(slots))
     small = placed.where(F.col("n_sets") <= PART).groupBy(slot.alias("slot")).applyInPandas(_join_small, _LINKS)
 
-    parts = F.ceil(F.col("n_sets") / PART).cast("int")
-    large = durable(placed.where(F.col("n_sets") > PART).withColumn("part", F.pmod(F.xxhash64("set_key"), parts)))
-    members = large.groupBy("pivot", "part")
+    inner_parts = F.ceil(F.col("n_inner") / PART)
+    outer_parts = F.ceil((F.col("n_sets") - F.col("n_inner")) / PART)
+    deal = lambda parts: F.pmod(F.xxhash64("set_key"), F.greatest(parts, F.lit(1)))
+    part = F.when(F.col("inner"), deal(inner_parts)).otherwise(inner_parts + deal(outer_parts))
+    large = durable(placed.where(F.col("n_sets") > PART).withColumn("part", part))
+    members = large.groupBy("region", "part")
 
-    def everywhere(rows: DataFrame) -> DataFrame:
-        """A copy of the rows for every part of their region, in columns of its own."""
-        part = F.explode(F.sequence(F.lit(0).cast("long"), (parts - 1).cast("long"))).alias("part")
-        return rows.select(*(F.col(c).alias(c) for c in ("pivot", "set_key", "n_shingles", "tokens")), part)
+    def copies(rows: DataFrame, parts: Column) -> DataFrame:
+        """A copy of the rows for each of the first parts of their region, in columns of its own."""
+        part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+        rows = rows.select(*(F.col(c).alias(c) for c in ("region", "set_key", "n_shingles", "tokens")), part)
+        return rows.groupBy("region", "part")
 
-    lowest = F.row_number().over(Window.partitionBy("pivot").orderBy("set_key"))
+    lowest = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("inner"), "set_key"))
     centres = large.withColumn("place", lowest).where(F.col("place") <= PIVOTS).drop("place")
     settled = durable(
-        members.cogroup(everywhere(centres).groupBy("pivot", "part")).applyInPandas(
-            lambda key, a, b: _join_pivots(a, b).assign(pivot=key[0]), f"{_LINKS}, pivot binary"
+        members.cogroup(copies(centres, inner_parts + outer_parts)).applyInPandas(
+            lambda key, a, b: _join_pivots(a, b).assign(region=key[0]), f"{_LINKS}, region binary"
         )
     )
-    rest = large.join(settled.where("b IS NULL").select("pivot", F.col("a").alias("set_key")), ["pivot", "set_key"])
-    last = members.cogroup(everywhere(rest).groupBy("pivot", "part")).applyInPandas(_join_rest, _LINKS)
+    rest = large.join(settled.where("b IS NULL").select("region", F.col("a").alias("set_key")), ["region", "set_key"])
+    facing = F.when(F.col("inner"), inner_parts + outer_parts).otherwise(inner_parts)
+    last = members.cogroup(copies(rest, facing)).applyInPandas(_join_rest, _LINKS)
     return small.unionByName(settled.where("b IS NOT NULL").select("a", "b")).unionByName(last)
 
 

@@ -77,10 +77,10 @@ def _contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def mark_repeated(sent: DataFrame, exact: bool = True, asked: bool = False, often: int = 0) -> DataFrame:
+def mark_repeated(sent: DataFrame, exact: bool = True, asked: bool = False, often: tuple[int, ...] = ()) -> DataFrame:
     """Rows of ``MARKED``: a bit for each hash that was sent, set where another equals it.
 
-    With ``often``, a second bit is set where at least so many are equal.
+    For each number in ``often``, a further bit is set where at least so many are equal.
     """
     kind = np.uint64 if exact else np.uint32
 
@@ -95,7 +95,7 @@ def mark_repeated(sent: DataFrame, exact: bool = True, asked: bool = False, ofte
             return [np.packbits(_contains(known, np.frombuffer(blob, kind))).tobytes() for blob in blobs]
 
         blobs = rows["asked" if asked else "keys"]
-        many = bits(blobs, repeated(often)) if often else b""
+        many = [b"".join(x) for x in zip(*(bits(blobs, repeated(times)) for times in often))] if often else b""
         marks = {"marks": bits(blobs, repeated(2)), "often": many, "note": rows["note"]}
         return pd.DataFrame({"batch": rows["batch"], "bucket": rows["bucket"], **marks})
 
@@ -104,13 +104,19 @@ def mark_repeated(sent: DataFrame, exact: bool = True, asked: bool = False, ofte
     return sent.groupBy(spread.cast("int").alias("group")).applyInPandas(mark, MARKED)
 
 
-def answers(marked: pd.DataFrame, hashes: np.ndarray, buckets: int, column: str = "marks") -> np.ndarray:
-    """The answer for each of the hashes that a batch sent (or asked for), in their order."""
+def answers(
+    marked: pd.DataFrame, hashes: np.ndarray, buckets: int, column: str = "marks", level: int = 0
+) -> np.ndarray:
+    """The answer for each of the hashes that a batch sent (or asked for), in their order.
+
+    ``level`` chooses among the numbers that ``often`` had.
+    """
     order, ends = deal_order(hashes, buckets)
     counts, found = np.diff(ends, prepend=0), np.zeros(len(hashes), bool)
     for bucket, marks in zip(marked["bucket"], marked[column]):
         if bucket >= 0 and counts[bucket]:
-            bits = np.unpackbits(np.frombuffer(marks, np.uint8), count=counts[bucket]).astype(bool)
+            skipped = level * -(-int(counts[bucket]) // 8)
+            bits = np.unpackbits(np.frombuffer(marks, np.uint8)[skipped:], count=counts[bucket]).astype(bool)
             found[order[ends[bucket] - counts[bucket] : ends[bucket]]] = bits
     return found
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerline.llm import jaccard_join
@@ -111,6 +112,23 @@ def test_groups_of_near_copies(documents, texts, monkeypatch, part, pivots):
     assert rows(group_documents(documents), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_common_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def none_left(members, rest):
+        assert not len(members) or not len(rest), "pairs are left to compare one by one"
+        return pd.DataFrame(columns=["a", "b"])
+
+    monkeypatch.setattr(jaccard_join, "PART", 8)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    monkeypatch.setattr(jaccard_join, "_join_rest", none_left)
+    common = prose(8, 84)  # 80 shingles, to which each text adds 20
+    texts = [(i, f"{common} {prose(100 + i, 20)}") for i in range(80)]
+    groups = group_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows(groups, "doc_id", "n_shingles", "component_id") == Counter((i, 100, i) for i, _ in texts)
+    # the common part alone is 80 % alike to every text
+    groups = group_documents(spark.createDataFrame([*texts, (-1, common)], "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {-1}
+
+
 def test_one_of_each_group_stays(documents, texts):
     sets, group, _ = alike_groups(texts)
     kept = keep_one_of_each_group(documents)
