@@ -13,6 +13,8 @@ from ledgerline.llm.text_hash import BYTE_FACTOR, RollingHash, byte_hashes
 LEAST_BYTES = 200
 #: Bytes of the short strings from which each stretch takes its anchor.
 ANCHOR_BYTES = 48
+#: An anchor with more contexts than this is too much for one task to sort.
+CROWDED = 4096
 
 _PAIRS = "batch long, bucket int, anchors binary, contexts binary"
 _TEXTS = "batch long, bucket int, lengths binary, texts binary, note binary"
@@ -124,15 +126,25 @@ class _Stretches:
     def context(self, i: int) -> bytes:
         return self.joined[self.first[i] : self.last[i] + self.size]
 
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of every window of some stretches."""
+        if not len(chosen):
+            return np.empty(0, np.int64), np.empty(0, np.uint64)
+        counts = self.last[chosen] + 1 - self.first[chosen]
+        starts = np.repeat(self.first[chosen] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        hashes = RollingHash(byte_hashes(np.frombuffer(self.joined, np.uint8)), BYTE_FACTOR)
+        return starts, hashes.between(starts, starts + self.size)
+
 
 def _split(values: np.ndarray, order: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in np.split(values[order], ends[:-1])]
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     """Marks stretches whose whole context is repeated, and those to be compared byte by byte.
 
     Of an anchor with several contexts, each is compared once, whatever its copies.
+    A further bit is set where these are more than ``most``.
     """
     anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
     contexts = np.frombuffer(b"".join(rows["contexts"]), np.uint64)
@@ -143,13 +155,15 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     group = np.cumsum(new_context) - 1
     repeated = np.bincount(group)[group] > 1
     anchor_group = np.cumsum(new_anchor) - 1
-    several = np.bincount(anchor_group, new_context)[anchor_group] > 1
-    whole, open_ = np.zeros(len(a), bool), np.zeros(len(a), bool)
-    whole[order], open_[order] = repeated, several & new_context
+    contexts_of = np.bincount(anchor_group, new_context)[anchor_group]
+    whole, open_, crowded = np.zeros((3, len(a)), bool)
+    whole[order], open_[order] = repeated, (contexts_of > 1) & new_context
+    crowded[order] = (contexts_of > most) & new_context
     cuts = np.cumsum([len(x) // 8 for x in rows["anchors"]])[:-1]
     pack = lambda bits: [np.packbits(x).tobytes() for x in np.split(bits, cuts)]
+    further = [a + b for a, b in zip(pack(open_), pack(crowded))]
     return pd.DataFrame(
-        {"batch": rows["batch"], "bucket": rows["bucket"], "marks": pack(whole), "often": pack(open_), "note": b""}
+        {"batch": rows["batch"], "bucket": rows["bucket"], "marks": pack(whole), "often": further, "note": b""}
     )
 
 
@@ -165,6 +179,14 @@ def _sort_contexts(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame({"batch": rows["batch"], "bucket": rows["bucket"], "marks": marks, "often": b"", "note": rows["note"]})
 
 
+def _match_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Marks the window hashes that occur more than once."""
+    _, places, counts = np.unique(np.frombuffer(b"".join(rows["texts"]), np.uint64), return_inverse=True, return_counts=True)
+    cuts = np.cumsum([len(x) // 8 for x in rows["texts"]])[:-1]
+    marks = [np.packbits(x).tobytes() for x in np.split(counts[places] > 1, cuts)]
+    return pd.DataFrame({"batch": rows["batch"], "bucket": rows["bucket"], "marks": marks, "often": b"", "note": b""})
+
+
 def remove_repeated_bytes(documents: DataFrame, size: int = LEAST_BYTES) -> DataFrame:
     """Removes every byte inside a string of ``size`` bytes that also starts somewhere else.
 
@@ -177,7 +199,8 @@ def remove_repeated_bytes(documents: DataFrame, size: int = LEAST_BYTES) -> Data
     are first compared as wholes. What has no equal anchor anywhere is unique, and a
     context found twice is a repeat. Only contexts that are neither are sorted, those
     of one anchor together: difference-cover suffix sorting, then a comparison of
-    neighbouring prefixes.
+    neighbouring prefixes. A line that very many documents hold gives its anchor more
+    contexts than one task can sort; their windows are dealt out by their own hashes.
 
     Null and empty texts have no bytes. Repeated rows are repeats of each other,
     whatever their ids; null ids are kept.
@@ -202,14 +225,20 @@ def remove_repeated_bytes(documents: DataFrame, size: int = LEAST_BYTES) -> Data
         sent = []
         if len(batch) and len(marked):
             found, number = _Stretches(list(batch_order(batch)["text"]), size), batch["batch"].iloc[0]
-            whole, open_ = (answers(marked, found.anchors, buckets, column) for column in ("marks", "often"))
+            whole = answers(marked, found.anchors, buckets)
+            open_, crowded = (answers(marked, found.anchors, buckets, "often", i) for i in (0, 1))
+            open_ &= ~crowded
             order, ends = opened(found, open_)
             for k, chosen in enumerate(np.split(order, ends[:-1])):
                 if len(chosen):
                     texts = [found.context(i) for i in chosen]
                     lengths = np.array([len(t) for t in texts], np.int64).tobytes()
                     sent.append((number, k, lengths, b"".join(texts), b""))
-            sent.append((number, -1, b"", b"", np.packbits([whole, open_], axis=1).tobytes()))
+            _, hashes = found.windows(np.flatnonzero(crowded))
+            order, ends = deal_order(hashes, buckets)
+            parts = enumerate(_split(hashes, order, ends), buckets)  # numbered after the buckets of contexts
+            sent += [(number, k, b"", part, b"") for k, part in parts if part]
+            sent.append((number, -1, b"", b"", np.packbits([whole, open_, crowded], axis=1).tobytes()))
         return pd.DataFrame(sent, columns=["batch", "bucket", "lengths", "texts", "note"])
 
     def clean(batch: pd.DataFrame, marked: pd.DataFrame) -> pd.DataFrame:
@@ -219,8 +248,8 @@ def remove_repeated_bytes(documents: DataFrame, size: int = LEAST_BYTES) -> Data
         edge = np.zeros(total + 1, np.int64)
         if len(found.anchors) and len(marked):
             marks = marked.set_index("bucket")
-            note = np.frombuffer(marks.at[-1, "note"], np.uint8).reshape(2, -1)
-            whole, open_ = np.unpackbits(note, axis=1, count=len(found.anchors)).astype(bool)
+            note = np.frombuffer(marks.at[-1, "note"], np.uint8).reshape(3, -1)
+            whole, open_, crowded = np.unpackbits(note, axis=1, count=len(found.anchors)).astype(bool)
             np.add.at(edge, found.first[whole], 1)
             np.add.at(edge, found.last[whole] + size, -1)
             order, ends = opened(found, open_)
@@ -232,6 +261,14 @@ def remove_repeated_bytes(documents: DataFrame, size: int = LEAST_BYTES) -> Data
                     shift = np.repeat(found.first[chosen] - (np.cumsum(lengths) - lengths), lengths)
                     np.add.at(edge, at + shift[at], 1)
                     np.add.at(edge, at + shift[at] + size, -1)
+            starts, hashes = found.windows(np.flatnonzero(crowded))
+            order, ends = deal_order(hashes, buckets)
+            for k, chosen in enumerate(np.split(order, ends[:-1]), buckets):
+                if len(chosen):
+                    bits = np.unpackbits(np.frombuffer(marks.at[k, "marks"], np.uint8), count=len(chosen))
+                    at = starts[chosen[bits.astype(bool)]]
+                    np.add.at(edge, at, 1)
+                    np.add.at(edge, at + size, -1)
         gone = np.cumsum(edge)[:total] > 0
         data, out = np.frombuffer(found.joined, np.uint8), []
         for doc_id, first, last in zip(batch["doc_id"], found.edges, found.edges[1:]):
@@ -241,10 +278,14 @@ def remove_repeated_bytes(documents: DataFrame, size: int = LEAST_BYTES) -> Data
         frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
         return frame.astype({"doc_id": "Int64"})
 
-    marks = rows.applyInPandas(offer, _PAIRS).groupBy("bucket").applyInPandas(_compare, MARKED)
+    def match(sent: pd.DataFrame) -> pd.DataFrame:
+        return _match_windows(sent) if sent["bucket"].iloc[0] >= buckets else _sort_contexts(sent, size)
+
+    most = CROWDED
+    marks = rows.applyInPandas(offer, _PAIRS).groupBy("bucket").applyInPandas(lambda x: _compare(x, most), MARKED)
     contexts = rows.cogroup(marks.groupBy("batch")).applyInPandas(submit, _TEXTS)
     group = F.when(F.col("bucket") < 0, -1 - F.col("batch")).otherwise(F.col("bucket"))
-    repeats = contexts.groupBy(group.alias("group")).applyInPandas(lambda x: _sort_contexts(x, size), MARKED)
+    repeats = contexts.groupBy(group.alias("group")).applyInPandas(match, MARKED)
     return rows.cogroup(repeats.groupBy("batch")).applyInPandas(clean, _CLEANED)
 
 

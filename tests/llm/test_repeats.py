@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerline.llm import jaccard_join
+from ledgerline.llm import jaccard_join, suffix_dedup
 from ledgerline.llm.jaccard_join import group_documents, keep_one_of_each_group
 from ledgerline.llm.line_dedup import dedup_lines
 from ledgerline.llm.substring_dedup import remove_repeats
@@ -67,6 +67,25 @@ def test_suffix_order_is_the_sorted_order():
 
 
 def test_repeated_bytes(documents, texts):
+    check_repeated_bytes(documents, texts)
+
+
+def test_a_line_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatch):
+    sort = suffix_dedup._sort_contexts
+
+    def sort_few(contexts, size):
+        assert sum(map(len, contexts["texts"])) < 10_000, "too much for one task"
+        return sort(contexts, size)
+
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 8, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_sort_contexts", sort_few)
+    line = prose(9, 17)
+    # every tenth text has more in common with the others of its kind than the line
+    texts = [(i, f"{prose(200 + i, 60)}\n{line}\n{prose(20 if i % 10 == 0 else 400 + i, 30)} {i}") for i in range(120)]
+    check_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
+def check_repeated_bytes(documents, texts):
     data, size = [(i, (t or "").encode()) for i, t in texts], 200
     counts = Counter(b[i : i + size] for _, b in data for i in range(len(b) - size + 1))
     expected = Counter()
