@@ -29,9 +29,16 @@ _NAME_HINTS = tuple(NAME_SCORES)
 #: A literal is reported from this score on.
 LEAST_SCORE = 0.8
 
-#: name, an assignment sign, then a quoted literal or a bare value, as in source code, JSON, YAML, INI and shell.
+#: A declared type, as in Python, TypeScript, Kotlin and Rust: ``str | None``, ``Map<string, string>``, ``&'static str``.
+_TYPE = (
+    r"""(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+[A-Za-z_][\w.:]*+"""
+    r"""(?:\[[^=\n]{0,100}\]|<[^=\n]{0,100}>)?[?!]?+"""
+)
+#: name, perhaps a type, an assignment sign, then a quoted literal or a bare value, as in source code, JSON, YAML, INI and shell.
 _PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]*+[ \t]*+(?::=|=>|[=:](?!=))[ \t]*+"""
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]*+"""
+    rf"""(?:[?!]?+[ \t]*+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+(?=[ \t]++=(?![=>])|=[ \t]*+["']))?"""
+    r"""[ \t]*+(?::=|=>|[=:](?!=))[ \t]*+"""
     r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;\#()\[\]{}]++))"""
 )
 _NAME = re.compile(r"[A-Za-z_][\w.-]*+\Z")
