@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,17 +62,43 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_features(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Which features occur in toxic texts far more often than chance explains."""
+def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The number of texts with each feature, and with any feature at all as feature -1."""
+    counts, texts = np.zeros(FEATURES, np.int64), 0
+    for batch in batches:
+        for text in batch["text"]:
+            found = word_features(text)
+            counts[found] += 1
+            texts += bool(found)
+    known = np.flatnonzero(counts)
+    yield pd.DataFrame({"feature": np.append(known, -1), "n": np.append(counts[known], texts)})
+
+
+def feature_counts(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """How many of all documents have each feature, and how many have any."""
+    parts = documents.select("text").mapInPandas(_count_features, "feature int, n long")
+    rows = parts.groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(FEATURES + 1, np.int64)
+    counts[rows["feature"].to_numpy(np.int64)] = rows["n"]  # -1 is the last place
+    return counts[:-1], int(counts[-1])
+
+
+def telling_features(positive: list[np.ndarray], counts: np.ndarray, texts: int) -> np.ndarray:
+    """Which features occur in toxic texts far more often than their ``counts`` in all ``texts`` explain."""
     found = np.bincount(np.concatenate(positive), minlength=FEATURES)
-    usual = (np.bincount(np.concatenate(unlabelled), minlength=FEATURES) + 1) * len(positive) / len(unlabelled)
+    usual = (counts + 1) * len(positive) / texts
     return (found >= 3) & (found >= LEAST_LIFT * usual) & (found - usual >= LEAST_SIGMAS * np.sqrt(usual))
 
 
 def fit_non_negative(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 150, rate: float = 0.1
+    positive: list[np.ndarray],
+    unlabelled: list[np.ndarray],
+    useful: np.ndarray,
+    prior: float,
+    rounds: int = 150,
+    rate: float = 0.1,
 ) -> ToxicityModel:
-    """Minimises the non-negative positive-unlabelled risk of a logistic model with Adam.
+    """Minimises the non-negative positive-unlabelled risk of a logistic model of the ``useful`` features with Adam.
 
     The risk of unlabelled texts as clean, less the part that toxic ones among them
     cause (``prior`` times the risk of confirmed toxic texts as clean), estimates the
@@ -79,7 +106,6 @@ def fit_non_negative(
     step goes the other way.
     """
     rows = positive + unlabelled
-    useful = telling_features(positive, unlabelled)
     sizes = np.array([useful[r].sum() for r in rows])
     words = np.concatenate([r[useful[r]] for r in rows])
     row = np.repeat(np.arange(len(rows)), sizes)
@@ -111,6 +137,8 @@ def held_out(doc_id: Column) -> Column:
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fits a model on at most ``MOST_POSITIVE`` toxic and ``MOST_UNLABELLED`` other texts.
 
+    Which words can tell toxic texts is judged by how common they are in all documents.
+
     Only labels outside the held-out fold are read. The share of toxic texts among
     them is the class prior. Without any toxic label there is nothing to learn, and
     the result is None.
@@ -132,7 +160,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | N
     others = sample(documents.where("doc_id IS NOT NULL"), MOST_UNLABELLED)
     if not toxic or not others:
         return None
-    return fit_non_negative(toxic, others, min(max(prior, 0.001), 0.9))
+    useful = telling_features(toxic, *feature_counts(documents))
+    return fit_non_negative(toxic, others, useful, min(max(prior, 0.001), 0.9))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
