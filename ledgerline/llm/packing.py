@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with the rules for splitting, for texts that the faster library refuses.
+WHOLE_TOKENIZER = "byte_bpe_50k.json"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +34,26 @@ def load_tokenizer(folder: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(1)
+def _patient_tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, WHOLE_TOKENIZER))
+
+
+def token_ids(text: str | None, tokenizer, folder: str, end_token: int) -> np.ndarray:
+    """A whole text's ids and ``end_token``, as little-endian 32-bit numbers; null counts as empty.
+
+    ``tokenizer`` comes from ``load_tokenizer(folder)``. It refuses runs of about a
+    million white-space characters; such a text gets the same ids from a slower library.
+    """
+    try:
+        ids = tokenizer.encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        ids = np.array(_patient_tokenizer(folder).encode(text, add_special_tokens=False).ids)
+    return np.append(ids, end_token).astype("<u4")
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full ones, after a shorter first one if need be."""
     first = length % capacity
@@ -95,8 +118,7 @@ def pack_documents(
         for batch in batches:
             pieces = []
             for row, text in enumerate(batch["text"]):
-                ids = tokenizer.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(end_token))
+                ids = token_ids(text, tokenizer, tokenizer_dir, end_token)
                 pieces += [(row, k, s, n, ids[s : s + n].tobytes()) for k, (s, n) in enumerate(cut(len(ids), capacity))]
             pieces.sort(key=lambda x: -x[3])
             out = pd.DataFrame(pieces, columns=["row", "piece", "start", "length", "token_bytes"])
