@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.tables import _delete_path, stage
+from ledgerline.operators.tables import drop_stage, stage
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def smallest_members(links: DataFrame) -> DataFrame:
         if state == before:
             return now.toDF("node", "component")
         following = stage(_small_star(_large_star(now)), "links")
-        _delete_path(spark, path)
+        drop_stage(spark, path)
         path, before = following, state
 
 

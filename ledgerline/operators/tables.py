@@ -1,34 +1,29 @@
-"""Catalog tables: create, replace through durable staging, create-or-merge.
-
-A table is replaced in two steps. The new rows are first written to a fresh
-staging folder under the shared work folder; only when that write succeeds is
-the table overwritten from the staged copy. A failure while staging leaves the
-table untouched. Before overwriting, the table's properties record where the staged
-rows are; when the overwrite is cut short, even by the loss of the whole process,
-``finish_pending_replace`` repeats it, and every merge does so before it reads. The
-staged read also cuts the lineage between the table and a result computed from
-it, which Spark requires before overwriting a table it is reading.
+"""Catalog tables: create, replace and rewrite without a moment in which rows are missing.
+
+New rows are written once, to a folder of their own, while the table still shows the old
+ones. Only then does the catalog point the table to the new folder, in one step. A write
+that fails, or a process that is lost at any point, leaves the old rows or the new ones.
+A result may be computed from the very table that it replaces.
+
+Frames made before a switch go on reading the version before it. Older versions are
+deleted if this process wrote them; others stay until the storage is tidied up.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merge import align_to_target, latest_per_key, upsert
-from ledgerline.sources.logs import LOG_FIELDS
-
+from ledgerline.operators.merge import align_to_target
 
-class StagedReplaceError(RuntimeError):
-    """Raised when overwriting a table from its staged copy fails."""
-
-    def __init__(self, table: str, staging: str, cause: Exception):
-        super().__init__(f"replacing {table} failed; staged rows kept at {staging}: {cause}")
-        self.table = table
-        self.staging = staging
+#: Folders that this process wrote, by what they hold; the newest two are in use.
+_written: dict[str, list[str]] = defaultdict(list)
+#: Staging folders that this process wrote and has not deleted.
+_staged: set[str] = set()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -49,19 +44,16 @@ def new_staging_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def _file_system(spark: SparkSession, path: str):
+    """A path as the cluster's file system knows it, and that file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def publish_folder(spark: SparkSession, written: str, path: str) -> None:
     """Give a finished folder its final name, so that readers see all of it or none."""
-    jvm = spark.sparkContext._jvm
-    source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(path)
-    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    source, fs = _file_system(spark, written)
+    target, _ = _file_system(spark, path)
     if fs.exists(target):
         raise FileExistsError(path)
     if not fs.rename(source, target):
@@ -73,22 +65,21 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or replace a managed table with the frame's schema and rows."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def stage(df: DataFrame, label: str) -> str:
     """Write ``df`` to a fresh staging folder and return its path."""
     path = new_staging_path(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
+    _staged.add(path)
     return path
 
 
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder once it is of no more use; other folders than those are refused."""
+    _staged.remove(path)
+    folder, fs = _file_system(spark, path)
+    fs.delete(folder, True)
+
+
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     """One property of a table, null when it is not set."""
     found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == key).first()
@@ -101,45 +92,43 @@ def set_table_property(spark: SparkSession, name: str, key: str, value: str | No
     spark.sql(f"ALTER TABLE {name} {change}")
 
 
-#: Table property that holds the write mode and staged path of an unfinished replace.
-PENDING = "ledgerline.pending_replace"
+def _new_version(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _overwrite(spark: SparkSession, path: str, name: str, mode: str) -> None:
-    """Overwrites ``name`` from its recorded staged rows, then forgets and removes them."""
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key)
-    try:
-        spark.conf.set(mode_key, mode)
-        align_to_target(spark.read.parquet(path), spark.table(name).columns).write.insertInto(name, overwrite=True)
-    except Exception as exc:
-        raise StagedReplaceError(name, path, exc) from exc
-    finally:
-        spark.conf.set(mode_key, previous)
-    spark.catalog.refreshTable(name)
-    set_table_property(spark, name, PENDING, None)
-    _delete_path(spark, path)
+def _retire(spark: SparkSession, kind: str, folder: str) -> None:
+    """Notes that ``folder`` is in use and deletes what this process wrote two versions ago."""
+    _written[kind].append(folder)
+    while len(_written[kind]) > 2:
+        old, fs = _file_system(spark, _written[kind].pop(0))
+        fs.delete(old, True)
 
 
-def replace_from_stage(spark: SparkSession, path: str, name: str, dynamic_partitions: bool = False) -> None:
-    """Overwrite table ``name`` from the staged rows at ``path``, by column name.
+def _point_to(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    _retire(spark, name, folder)
 
-    With ``dynamic_partitions`` only the partitions present in the staged rows
-    are replaced. The staged folder is removed only after the overwrite succeeds.
-    """
-    mode = "dynamic" if dynamic_partitions else "static"
-    set_table_property(spark, name, PENDING, f"{mode}|{path}")
-    _overwrite(spark, path, name, mode)
 
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create or replace a managed table with the frame's schema and rows.
 
-def finish_pending_replace(spark: SparkSession, name: str) -> bool:
-    """Repeats a replace of ``name`` that was cut short; returns whether there was one."""
-    pending = table_property(spark, name, PENDING)
-    if pending is None:
-        return False
-    mode, path = pending.split("|", 1)
-    _overwrite(spark, path, name, mode)
-    return True
+    A failed write leaves the old table. Where the columns stay the same, readers see the
+    old rows until they see the new ones. A table of other columns is missing for the moment
+    between the old and the new, and a partitioned one while its finished rows are copied.
+    """
+    spark = df.sparkSession
+    if partition_by:
+        rows = spark.read.parquet(stage(df, name)) if table_exists(spark, name) else df
+        rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(name)
+        return spark.table(name)
+    folder = _new_version(spark, name)
+    df.write.parquet(folder)
+    if not table_exists(spark, name) or spark.table(name).dtypes != df.dtypes:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, source="parquet", schema=df.schema)
+    _point_to(spark, name, folder)
+    return spark.table(name)
 
 
 def rewrite_table(df: DataFrame, name: str) -> DataFrame:
@@ -149,33 +138,28 @@ def rewrite_table(df: DataFrame, name: str) -> DataFrame:
     of the same name.
     """
     spark = df.sparkSession
-    replace_from_stage(spark, stage(df, f"rewrite-{name}"), name)
+    kept = spark.table(name).schema
+    rows = align_to_target(df, kept.names).select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in kept])
+    folder = _new_version(spark, name)
+    rows.write.parquet(folder)
+    _point_to(spark, name, folder)
     return spark.table(name)
 
 
-def create_or_merge(
-    batch: DataFrame,
-    name: str,
-    keys: Sequence[str] = ("traceId",),
-    version: str | None = "etl_cre_dtm",
-    tie_break: Sequence[str] = tuple(LOG_FIELDS) + ("p_dt", "p_hh"),
-    dedup_first_load: bool = False,
-    batch_first: bool = True,
-) -> DataFrame:
-    """Load a batch: create the table when it is absent, merge otherwise.
-
-    The first load keeps the batch as delivered (duplicates included) unless
-    ``dedup_first_load``; later loads merge keep-the-latest by ``version``
-    (``None``: the batch wins). Returns the table.
+def rewrite_partitions(df: DataFrame, name: str, column: str, values: Sequence[int]) -> DataFrame:
+    """Replace the rows of some partitions of ``name``, each in one step.
+
+    ``df`` may read that table and has the new rows of the partitions ``values`` of
+    ``column``, and of no others. After a loss in between, some partitions are new and the
+    others old; a keyed merge can then simply run again.
     """
-    spark = batch.sparkSession
-    if not table_exists(spark, name):
-        first = batch
-        if dedup_first_load:
-            first = latest_per_key(batch, keys, version, tie_break)
-        return save_table(first, name)
-    finish_pending_replace(spark, name)
-    stored = spark.table(name)
-    merged = upsert(stored, batch, keys, version, [c for c in tie_break if c in stored.columns],
-                    columns=stored.columns, batch_first=batch_first)
-    return rewrite_table(merged, name)
+    spark = df.sparkSession
+    folder = _new_version(spark, name)
+    align_to_target(df, spark.table(name).columns).write.partitionBy(column).parquet(folder)
+    for value in values:
+        part, place = f"PARTITION ({column} = {value})", f"{folder}/{column}={value}"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{place}'")
+        spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{place}'")
+        _retire(spark, f"{name} {part}", place)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -1,36 +1,39 @@
-"""Hourly log ingest jobs: one hour, a schedule of hours, a backfill, a bucketed table.
+"""Hourly log ingest jobs: one hour, a schedule of hours, a backfill, late files, a bucketed table.
 
 Every load reads one hour folder's ``log-*.json`` records under the fixed
 schema, stamps them with the batch date, hour and load time, and merges them
-keep-the-latest into a keyed catalog table (see :mod:`ledgerline.operators.tables`).
+keep-the-latest into a keyed catalog table (see :mod:`ledgerline.operators.load_table`).
+``<table>_files`` lists the files that each load read, so that a file which arrives
+after its hour was loaded can be loaded alone, and a stopped job knows where to go on.
 
 :func:`catch_up` computes the table a whole schedule of loads leaves behind in
 one pass. Merging by "greatest (version, load order, tie-break)" is the
 maximum under one total order, and a running maximum over a sequence equals
 the maximum over all of it, so merging many batches at once gives the same
-rows as merging them one by one: one shuffle on the key instead of one table
-rewrite per hour. Reports that read "the table after all loads" use it.
+rows as merging them one by one: one shuffle on the key instead of one load
+per hour. Reports that read "the table after all loads" use it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerline.operators.merge import PRIORITY, latest_per_key, union_sides
-from ledgerline.operators.stamps import CURRENT_NAMES, stamp_batch, stamp_load_time
-from ledgerline.operators.tables import (
-    finish_pending_replace,
-    replace_from_stage,
-    save_table,
-    stage,
-    table_exists,
+from ledgerline.operators.load_table import (
+    LOAD,
+    create_or_merge,
+    load_numbers,
+    merge_effects,
+    merge_many,
+    next_load,
+    undo_loads,
 )
+from ledgerline.operators.merge import latest_per_key, upsert
+from ledgerline.operators.stamps import CURRENT_NAMES, stamp_batch, stamp_load_time
+from ledgerline.operators.tables import rewrite_partitions, save_table, stage, table_exists
 from ledgerline.sources.logs import LOG_FIELDS, LogFeed, is_blank, normalize_date, normalize_hour, parse_log_records
 
 KEY = ("traceId",)
@@ -38,6 +41,11 @@ VERSION = "etl_cre_dtm"
 TIE_BREAK = tuple(LOG_FIELDS) + CURRENT_NAMES
 STORED_COLUMNS = list(LOG_FIELDS) + list(CURRENT_NAMES) + [VERSION]
 
+#: One row per file that a run read, and one without a file name for the run itself, written last.
+FILES_SCHEMA = (
+    "run_id long, dt string, hh string, loaded_at timestamp, load_no long, file_name string, length long, records long"
+)
+
 
 def stamped_hour(feed: LogFeed, day: str, hour: int | str, loaded_at: dt.datetime | None = None,
                  names: tuple[str, str] = CURRENT_NAMES, with_load_time: bool = True) -> DataFrame:
@@ -63,87 +71,96 @@ def ingest_hour(
     log-*.json file; the table is then unchanged. ``transform`` runs on the
     stamped batch before the merge.
     """
-    from ledgerline.operators.tables import create_or_merge
-
-    batch = stamped_hour(feed, day, hour, loaded_at)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    lines = feed.hour_lines(day, hour)
+    batch = stamp_load_time(stamp_batch(parse_log_records(lines), day, hour), loaded_at)
     if transform is not None:
         batch = transform(batch)
-    return create_or_merge(batch, table, KEY, VERSION, TIE_BREAK)
-
-
-@dataclass
-class RunAudit:
-    """What one scheduled load did to the table."""
-
-    run_id: int
-    base_dt: str
-    p_hh: str
-    status: str
-    batch_rows: int
-    inserted: int
-    replaced: int
-    kept: int
-    table_rows: int
-
-
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("base_dt", T.StringType()),
-        T.StructField("p_hh", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("batch_rows", T.LongType()),
-        T.StructField("inserted", T.LongType()),
-        T.StructField("replaced", T.LongType()),
-        T.StructField("kept", T.LongType()),
-        T.StructField("table_rows", T.LongType()),
-    ]
-)
+    merged = create_or_merge(batch, table, KEY, VERSION, TIE_BREAK)
+    note_files(spark, table, lines, load_numbers(spark, table)[-1], loaded_at)
+    return merged
+
+
+# ---- files that were loaded ------------------------------------------------------
+
+def note_files(spark: SparkSession, table: str, lines: DataFrame | None, number: int | None,
+               loaded_at: dt.datetime, run: tuple[int, str, str] | None = None) -> None:
+    """Append the files of ``lines`` to ``<table>_files``, and the ``run`` (id, date, hour) that read them."""
+    run_id, day, hour = run or (None, None, None)
+    stamps = {"run_id": F.lit(run_id), "loaded_at": F.lit(loaded_at), LOAD: F.lit(number)}
+    empty = {c: F.lit(None) for c in ("file_name", "length", "records")}
+    files = spark.range(1 if run else 0).select(F.lit(day).alias("dt"), F.lit(hour).alias("hh")).withColumns(empty)
+    if lines is not None:
+        files = _files_read(lines).unionByName(files)
+    _note(files.withColumns(stamps), table)
+
+
+def _files_read(lines: DataFrame) -> DataFrame:
+    """Each file of these lines with its length, where known, and its number of records."""
+    length = F.max("length") if "length" in lines.columns else F.lit(None).cast("long")
+    records = F.count(F.when(~is_blank(F.col("line")), 1))
+    return lines.groupBy("dt", "hh", "file_name").agg(length.alias("length"), records.alias("records"))
+
 
+def _note(files: DataFrame, table: str) -> None:
+    typed = [F.col(name).cast(kind).alias(name) for name, kind in (c.split() for c in FILES_SCHEMA.split(", "))]
+    files.select(*typed).coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{table}_files")
 
-def _merge_with_audit(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
-                      version: str | None, tie_break: Sequence[str], batch_first: bool,
-                      partition_col: str | None = None) -> tuple[int, int, int, int]:
-    """Merge ``batch`` into ``table`` through staging; return (inserted, replaced, kept, table_rows).
 
-    The winner and the sides that hold the key come from one aggregation, whose
-    partial step leaves one row per key and map task: a key with very many rows,
-    such as the null key of all unreadable lines, costs no more than others. With
-    ``partition_col`` only the table partitions holding batch keys are read and
-    rewritten.
+def load_late_files(spark: SparkSession, feed: LogFeed, table: str, loaded_at: dt.datetime) -> DataFrame:
+    """Load the log-*.json files that no load of ``table`` has read, and only those.
+
+    Folders are stamped in (dt, hh) order with ``loaded_at`` plus one second, two seconds
+    and so on, and merged as one load. A file is known by its folder, name and length, so
+    one that has grown is loaded again. Without new files nothing changes.
     """
-    stored = spark.table(table)
-    columns = stored.columns
-    if partition_col is not None:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        stored = stored.where(F.col(partition_col).isin(touched))
-    # Structs compare field by field with nulls lowest, as the merge order does.
-    order = [version] if version is not None else []
-    order += [PRIORITY] if (batch_first or version is None) else []
-    order += [c for c in tie_break if c in columns and c not in keys]
-    order = list(dict.fromkeys(order + [c for c in columns + [PRIORITY] if c not in keys]))
-    merged = union_sides(stored, batch, columns).groupBy(*keys).agg(
-        F.max(F.struct(*order)).alias("_best"),
-        F.max(1 - F.col(PRIORITY)).alias("_has_stored"),
-        F.max(PRIORITY).alias("_has_batch"),
-    ).select(*keys, "_best.*", "_has_stored", "_has_batch")
-    path = stage(merged, f"merge-{table}")
-    staged = spark.read.parquet(path)
-    counts = staged.agg(
-        F.count(F.when((F.col("_has_batch") == 1) & (F.col("_has_stored") == 0), 1)).alias("inserted"),
-        F.count(F.when((F.col("_has_batch") == 1) & (F.col("_has_stored") == 1) & (F.col(PRIORITY) == 1), 1)).alias("replaced"),
-        F.count(F.when((F.col("_has_batch") == 1) & (F.col("_has_stored") == 1) & (F.col(PRIORITY) == 0), 1)).alias("kept"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    replace_from_stage(spark, path, table, dynamic_partitions=partition_col is not None)
-    table_rows = counts["rows"] if partition_col is None else spark.table(table).count()
-    return counts["inserted"], counts["replaced"], counts["kept"], table_rows
-
-
-def _done_runs(spark: SparkSession, audit_table: str) -> set[int]:
-    if not table_exists(spark, audit_table):
+    known = spark.table(f"{table}_files").where("file_name IS NOT NULL").select("dt", "hh", "file_name", "length")
+    files = feed.files()
+    same = [files[c].eqNullSafe(known[c]) for c in known.columns]
+    late = spark.read.parquet(stage(files.join(known, same, "left_anti"), "late-files"))
+    folders = [tuple(r) for r in late.select("dt", "hh").distinct().orderBy("dt", "hh").collect()]
+    if not folders:
+        return spark.table(table)
+    times = [(*folder, loaded_at + dt.timedelta(seconds=n)) for n, folder in enumerate(folders, 1)]
+    stamps = spark.createDataFrame(times, f"dt string, hh string, {VERSION} timestamp")
+    lines = feed.lines_of(late)
+    batch = parse_log_records(lines, keep=["dt", "hh"]).join(F.broadcast(stamps), ["dt", "hh"])
+    merged = create_or_merge(batch.withColumnsRenamed({"dt": "p_dt", "hh": "p_hh"}), table, KEY, VERSION, TIE_BREAK)
+    note_files(spark, table, lines, load_numbers(spark, table)[-1], loaded_at)
+    return merged
+
+
+# ---- schedules -------------------------------------------------------------------
+
+def finished_runs(spark: SparkSession, table: str) -> set[int]:
+    """Ids of the scheduled runs that ``<table>_files`` has as done."""
+    if not table_exists(spark, f"{table}_files"):
         return set()
-    return {r[0] for r in spark.table(audit_table).select("run_id").collect()}
+    return {r[0] for r in spark.table(f"{table}_files").where("file_name IS NULL").select("run_id").collect()}
+
+
+def run_schedule(spark: SparkSession, feed: LogFeed, schedule: DataFrame, table: str,
+                 load: Callable[[DataFrame], int | None],
+                 parse: Callable[[DataFrame], DataFrame] = parse_log_records) -> None:
+    """Give each scheduled hour's stamped records to ``load`` in ``run_id`` order, those already done left out.
+
+    ``schedule`` is a control table with run_id, base_dt, p_hh and loaded_at, one row per
+    run. ``load`` returns the number of the load that it made, if any. A run counts as done once
+    ``<table>_files`` has its row, so a job that was stopped goes on with the first
+    unfinished run; repeating a load that was merged already changes nothing. Runs whose
+    folder has no log-*.json file change nothing.
+    """
+    done = finished_runs(spark, table)
+    for run in schedule.select("run_id", "base_dt", "p_hh", "loaded_at").orderBy("run_id").collect():
+        if run["run_id"] in done:
+            continue
+        day, hour, number = normalize_date(run["base_dt"]), normalize_hour(run["p_hh"]), None
+        try:
+            lines = feed.hour_lines(day, hour, check=False)
+            number = load(stamp_load_time(stamp_batch(parse(lines), day, hour), run["loaded_at"]))
+        except FileNotFoundError:
+            lines = None
+        note_files(spark, table, lines, number, run["loaded_at"], (run["run_id"], day, hour))
 
 
 def replay_schedule(
@@ -155,59 +172,87 @@ def replay_schedule(
     version: str = VERSION,
     tie_break: Sequence[str] = TIE_BREAK,
     batch_first: bool = True,
-    audit_table: str | None = None,
-    partition: tuple[str, Callable[[DataFrame], DataFrame]] | None = None,
+    parse: Callable[[DataFrame], DataFrame] = parse_log_records,
 ) -> DataFrame:
     """Run every scheduled hourly load in ``run_id`` order; return the final table.
 
-    ``schedule`` has run_id, base_dt, p_hh and loaded_at (a control table: one
-    row per run). Each run is one merge through a durable staging copy. After
-    each run one row is appended to ``audit_table`` (default
-    ``<table>_runs``); on a restart, runs already recorded there are skipped,
-    so the job resumes at the first unfinished run. Runs whose folder has no
-    log-*.json file change nothing and are recorded with status 'no_files'.
-    ``initial`` seeds the table when it does not exist yet. ``partition``
-    (column, function adding it) keeps the table partitioned and rewrites only
-    the partitions a batch touches.
+    Each run writes its own records only. ``initial`` seeds the table when it does not
+    exist yet. See :func:`run_schedule` for restarts and :func:`audit_runs` for what each
+    run did.
     """
-    audit_table = audit_table or f"{table}_runs"
-    part_col, add_part = partition if partition else (None, None)
+    merge = lambda rows: create_or_merge(rows, table, KEY, version, tie_break, batch_first=batch_first)
     if not table_exists(spark, table):
         if initial is None:
             raise ValueError(f"table {table} does not exist and no initial rows were given")
-        seed = add_part(initial) if add_part else initial
-        save_table(seed, table, partition_by=[part_col] if part_col else ())
-    finish_pending_replace(spark, table)
-    done = _done_runs(spark, audit_table)
-    runs = schedule.select("run_id", "base_dt", "p_hh", "loaded_at").orderBy("run_id").collect()
-    for run in runs:
-        if run["run_id"] in done:
-            continue
-        audit = _one_run(spark, feed, run, table, version, tie_break, batch_first, part_col, add_part)
-        spark.createDataFrame([tuple(asdict(audit).values())], AUDIT_SCHEMA).write.mode("append").saveAsTable(audit_table)
+        merge(initial)
+
+    def load(batch: DataFrame) -> int | None:
+        number = next_load(load_numbers(spark, table))
+        merge(batch)
+        return number if number in load_numbers(spark, table) else None
+
+    run_schedule(spark, feed, schedule, table, load, parse)
     return spark.table(table)
 
 
-def _one_run(spark, feed, run, table, version, tie_break, batch_first, part_col, add_part) -> RunAudit:
-    base_dt, p_hh = normalize_date(run["base_dt"]), normalize_hour(run["p_hh"])
-    try:
-        lines = feed.hour_lines(base_dt, p_hh, check=False)
-    except FileNotFoundError:
-        lines = None
-    # One pass counts the folder's lines and its records (non-blank lines).
-    counts = None if lines is None else lines.agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(~is_blank(F.col("line")), 1)).alias("records")
-    ).first()
-    if counts is None or counts["lines"] == 0:
-        return RunAudit(run["run_id"], base_dt, p_hh, "no_files", 0, 0, 0, 0, spark.table(table).count())
-    batch = stamp_load_time(stamp_batch(parse_log_records(lines), base_dt, p_hh), run["loaded_at"])
-    if add_part:
-        batch = add_part(batch)
-    batch_rows = counts["records"]
-    inserted, replaced, kept, rows = _merge_with_audit(
-        spark, table, batch, KEY, version, tie_break, batch_first, part_col
+def load_schedule(
+    spark: SparkSession,
+    feed: LogFeed,
+    schedule: DataFrame,
+    table: str,
+    initial: DataFrame | None = None,
+    version: str = VERSION,
+    tie_break: Sequence[str] = TIE_BREAK,
+    batch_first: bool = True,
+    more_fields: tuple[str, ...] = (),
+) -> DataFrame:
+    """All scheduled loads that are not done yet, as :func:`replay_schedule` makes them, but in one job.
+
+    Every run stays a load of its own, so it can be audited and undone. ``more_fields``
+    are further text fields of the records, for a table that has such columns. Each folder
+    is read and parsed once, however many runs load it.
+    """
+    if not table_exists(spark, table):
+        if initial is None:
+            raise ValueError(f"table {table} does not exist and no initial rows were given")
+        create_or_merge(initial, table, KEY, version, tie_break, batch_first=batch_first)
+    done, first = finished_runs(spark, table), next_load(load_numbers(spark, table))
+    waiting = [r for r in schedule.select("run_id", "base_dt", "p_hh", "loaded_at").orderBy("run_id").collect() if r[0] not in done]
+    numbered = [(r[0], normalize_date(r[1]), normalize_hour(r[2]), r[3], first + 2 * n) for n, r in enumerate(waiting)]
+    runs = F.broadcast(spark.createDataFrame(numbered, f"run_id long, dt string, hh string, {VERSION} timestamp, {LOAD} long"))
+    lines = feed.all_lines()
+    records = parse_log_records(lines, keep=["dt", "hh"], more_fields=more_fields).join(runs, ["dt", "hh"])
+    merged = merge_many(
+        records.withColumnsRenamed({"dt": "p_dt", "hh": "p_hh"}), table, KEY, version, tie_break, batch_first
     )
-    return RunAudit(run["run_id"], base_dt, p_hh, "ok", batch_rows, inserted, replaced, kept, rows)
+    files = _files_read(lines).join(runs, ["dt", "hh"]).withColumnRenamed(VERSION, "loaded_at")
+    empty = {c: F.lit(None) for c in ("file_name", "length", "records")}
+    marks = runs.withColumnRenamed(VERSION, "loaded_at").withColumns(empty)
+    _note(files.unionByName(marks), table)
+    return merged
+
+
+def audit_runs(spark: SparkSession, table: str, version: str = VERSION, tie_break: Sequence[str] = TIE_BREAK) -> DataFrame:
+    """Per scheduled run: records read, keys inserted, replaced and kept, and the table's rows after it.
+
+    Needs the loads as they came, so call it before they are merged with others.
+    """
+    noted = spark.table(f"{table}_files")
+    runs = noted.where("file_name IS NULL").select("run_id", F.col("dt").alias("base_dt"), F.col("hh").alias("p_hh"), LOAD)
+    read = noted.where("file_name IS NOT NULL").groupBy("run_id").agg(F.sum("records").alias("batch_rows"))
+    effects = merge_effects(spark, table, KEY, version, tie_break)
+    status = F.when(F.col("batch_rows").isNull(), "no_files").otherwise("ok")
+    audit = runs.join(read, "run_id", "left").withColumn("status", status).join(effects, LOAD, "full")
+    so_far = Window.orderBy(F.asc_nulls_first("run_id")).rowsBetween(Window.unboundedPreceding, 0)
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("batch_rows", "inserted", "replaced", "kept")]
+    total = F.sum(F.coalesce("inserted", F.lit(0))).over(so_far).alias("table_rows")
+    return audit.select("run_id", "base_dt", "p_hh", "status", *counts, total).where("run_id IS NOT NULL")
+
+
+def undo_runs(spark: SparkSession, table: str, run_ids: Sequence[int]) -> DataFrame:
+    """The table as if these scheduled runs had never been; rows that they replaced come back."""
+    runs = spark.table(f"{table}_files").where(F.col("run_id").isin(*run_ids) & F.col(LOAD).isNotNull())
+    return undo_loads(spark, table, [r[0] for r in runs.select(LOAD).distinct().collect()])
 
 
 def backfill_day(
@@ -220,13 +265,13 @@ def backfill_day(
 ) -> DataFrame:
     """Load hours 00..23 of ``day`` in order; hour h is stamped ``loaded_at`` + h seconds.
 
-    Hours without a log-*.json file are skipped and recorded as 'no_files' in
-    ``<table>_runs``; a restart resumes at the first hour not recorded there.
+    Hours without a log-*.json file are skipped, and :func:`audit_runs` reports them as
+    'no_files'; a restart resumes at the first hour not done.
     """
     day = normalize_date(day)
     rows = [(h + 1, day, f"{h:02d}", loaded_at + dt.timedelta(seconds=h)) for h in range(24)]
     schedule = spark.createDataFrame(rows, "run_id long, base_dt string, p_hh string, loaded_at timestamp")
-    return replay_schedule(spark, feed, schedule, table, initial)
+    return load_schedule(spark, feed, schedule, table, initial)
 
 
 def key_bucket(n_buckets: int, key: str = "traceId") -> Callable[[DataFrame], DataFrame]:
@@ -246,10 +291,19 @@ def replay_bucketed(spark: SparkSession, feed: LogFeed, schedule: DataFrame, tab
     merge of its stored rows and the batch rows hashed to it leaves no stale
     row anywhere. The seed is deduplicated per key when the layout is built.
     """
+    add_bucket = key_bucket(n_buckets)
     if not table_exists(spark, table):
-        initial = latest_per_key(initial, KEY, VERSION, TIE_BREAK)
-    return replay_schedule(spark, feed, schedule, table, initial,
-                           partition=("bucket", key_bucket(n_buckets)))
+        save_table(add_bucket(latest_per_key(initial, KEY, VERSION, TIE_BREAK)), table, partition_by=["bucket"])
+
+    def load(batch: DataFrame) -> None:
+        batch = spark.read.parquet(stage(add_bucket(latest_per_key(batch, KEY, VERSION, TIE_BREAK)), "bucketed-load"))
+        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+        if touched:
+            stored = spark.table(table).where(F.col("bucket").isin(touched))
+            rewrite_partitions(upsert(stored, batch, KEY, VERSION, TIE_BREAK), table, "bucket", touched)
+
+    run_schedule(spark, feed, schedule, table, load)
+    return spark.table(table)
 
 
 def scheduled_batches(records: DataFrame, schedule: DataFrame) -> DataFrame:

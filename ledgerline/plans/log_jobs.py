@@ -21,23 +21,27 @@ from ledgerline.operators.merge import (
     align_to_target,
     filter_and_drop,
     latest_per_key,
-    rank_versions,
     union_sides,
-    upsert,
 )
-from ledgerline.operators.stamps import EARLIER_NAMES, stamp_batch, stamp_load_time
-from ledgerline.operators.tables import create_or_merge, rewrite_table, save_table, table_exists
+from ledgerline.operators.numbering import number_versions
+from ledgerline.operators.stamps import CURRENT_NAMES, EARLIER_NAMES, stamp_batch, stamp_load_time
+from ledgerline.operators.load_table import add_columns, create_or_merge
+from ledgerline.operators.tables import rewrite_table, save_table, table_exists
 from ledgerline.plans.ingest import (
     KEY,
     STORED_COLUMNS,
     TIE_BREAK,
     VERSION,
+    audit_runs,
     backfill_day,
     catch_up,
     ingest_hour,
+    load_late_files,
+    load_schedule,
     replay_bucketed,
     replay_schedule,
     stamped_hour,
+    undo_runs,
 )
 from ledgerline.sources.logs import LOG_FIELDS, LogFeed, parse_log_records
 
@@ -146,7 +150,7 @@ def union_stored_and_run(spark: SparkSession, tables_dir: str, run_id: int = 1)
 def rank_run_versions(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
     """Stored and batch rows of one run numbered per traceId, newest first."""
     both = union_sides(stored_of(spark, tables_dir), run_batch(spark, tables_dir, run_id), STORED_COLUMNS)
-    return rank_versions(both, KEY, VERSION, TIE_BREAK, PRIORITY).drop(PRIORITY)
+    return number_versions(both, KEY, VERSION, TIE_BREAK, PRIORITY).drop(PRIORITY)
 
 
 def latest_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +159,10 @@ def latest_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_run(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
-    """stored_logs merged with one run's batch, keep-the-latest by load time."""
-    return upsert(stored_of(spark, tables_dir), run_batch(spark, tables_dir, run_id), KEY, VERSION, TIE_BREAK)
+    """stored_logs merged with one run's batch, keep-the-latest by load time; stored rows are not moved."""
+    name = fresh_name("log_upsert")
+    create_or_merge(stored_of(spark, tables_dir), name, KEY, VERSION, TIE_BREAK)
+    return create_or_merge(run_batch(spark, tables_dir, run_id), name, KEY, VERSION, TIE_BREAK)
 
 
 def upsert_run_batch_wins(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
@@ -164,7 +170,9 @@ def upsert_run_batch_wins(spark: SparkSession, tables_dir: str, run_id: int = 1)
     run = run_of(spark, tables_dir, run_id)
     stored = stored_of(spark, tables_dir).drop(VERSION)
     batch = stamped_hour(feed_of(spark, tables_dir), run["base_dt"], run["p_hh"], with_load_time=False)
-    return upsert(stored, batch, KEY, None, TIE_BREAK)
+    name = fresh_name("log_upsert")
+    create_or_merge(stored, name, KEY, None, TIE_BREAK)
+    return create_or_merge(batch, name, KEY, None, TIE_BREAK)
 
 
 # ---- whole jobs ---------------------------------------------------------------
@@ -173,7 +181,7 @@ def hourly_ingest(spark: SparkSession, tables_dir: str, run_id: int = 1) -> Data
     """One scheduled hourly load into a catalog table seeded with stored_logs."""
     run = run_of(spark, tables_dir, run_id)
     name = fresh_name("log_ingest")
-    save_table(stored_of(spark, tables_dir), name)
+    create_or_merge(stored_of(spark, tables_dir), name)
     return ingest_hour(spark, feed_of(spark, tables_dir), run["base_dt"], run["p_hh"], name, run["loaded_at"])
 
 
@@ -203,10 +211,18 @@ def earlier_ingest(spark: SparkSession, tables_dir: str, run_id: int = 1) -> Dat
     seed = stored_of(spark, tables_dir).drop(VERSION).withColumnsRenamed(
         {"p_dt": EARLIER_NAMES[0], "p_hh": EARLIER_NAMES[1]}
     )
-    save_table(seed, name)
+    tie_break = tuple(LOG_FIELDS) + EARLIER_NAMES
+    create_or_merge(seed, name, KEY, None, tie_break)
     batch = stamped_hour(feed_of(spark, tables_dir), run["base_dt"], run["p_hh"],
                          names=EARLIER_NAMES, with_load_time=False)
-    return create_or_merge(batch, name, KEY, None, tuple(LOG_FIELDS) + EARLIER_NAMES)
+    return create_or_merge(batch, name, KEY, None, tie_break)
+
+
+def loaded_table(spark: SparkSession, tables_dir: str) -> str:
+    """Name of a new log table that holds stored_logs and every scheduled load."""
+    name = fresh_name("log_ingest")
+    load_schedule(spark, feed_of(spark, tables_dir), schedule_of(spark, tables_dir), name, stored_of(spark, tables_dir))
+    return name
 
 
 def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,17 +233,32 @@ def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_runs_by_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scheduled load, keeping per trace the record with the latest event time."""
-    return replay_schedule(spark, feed_of(spark, tables_dir), schedule_of(spark, tables_dir),
-                           fresh_name("log_ingest_evt"), stored_of(spark, tables_dir),
-                           version="time", tie_break=(VERSION,) + TIE_BREAK, batch_first=False)
+    return load_schedule(spark, feed_of(spark, tables_dir), schedule_of(spark, tables_dir),
+                         fresh_name("log_ingest_evt"), stored_of(spark, tables_dir),
+                         version="time", tie_break=(VERSION,) + TIE_BREAK, batch_first=False)
 
 
 def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scheduled load: rows read, keys inserted, replaced and kept, table size after."""
-    name = fresh_name("log_ingest")
-    replay_schedule(spark, feed_of(spark, tables_dir), schedule_of(spark, tables_dir), name,
-                    stored_of(spark, tables_dir))
-    return spark.table(f"{name}_runs")
+    name = loaded_table(spark, tables_dir)
+    return save_table(audit_runs(spark, name), f"{name}_audit")
+
+
+def undo_faulty_runs(spark: SparkSession, tables_dir: str, run_ids: tuple[int, ...] = (40, 55)) -> DataFrame:
+    """The log table after all scheduled loads, with some of them taken out again."""
+    return undo_runs(spark, loaded_table(spark, tables_dir), run_ids)
+
+
+def load_with_new_fields(
+    spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = ("userAgent", "region")
+) -> DataFrame:
+    """All scheduled loads into a log table that first gains columns for newly delivered fields."""
+    name = fresh_name("log_ingest_wide")
+    create_or_merge(stored_of(spark, tables_dir), name)
+    add_columns(spark, name, fields)
+    tie_break = (*LOG_FIELDS, *fields, *CURRENT_NAMES)
+    return load_schedule(spark, feed_of(spark, tables_dir), schedule_of(spark, tables_dir), name,
+                         tie_break=tie_break, more_fields=fields)
 
 
 def replay_in_buckets(spark: SparkSession, tables_dir: str, n_buckets: int = 64) -> DataFrame:

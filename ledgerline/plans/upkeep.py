@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.tables import (
-    finish_pending_replace,
     rewrite_table,
     save_table,
     set_table_property,
@@ -32,7 +31,6 @@ def archive_old_days(spark: SparkSession, table: str, archive: str, days: int =
     leave the table. The table's properties tell how far a move has come, so calling
     again after a stop completes it; a finished move leaves nothing to do.
     """
-    finish_pending_replace(spark, table)
     columns = spark.table(table).columns
     if not table_exists(spark, archive):
         save_table(spark.table(table).limit(0).withColumn("move", F.lit("")), archive, partition_by=["move"])

@@ -80,21 +80,28 @@ def is_log_file(file_name: Column) -> Column:
     return F.regexp_like(file_name, F.lit(LOG_FILE_PATTERN))
 
 
-def parse_log_records(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_log_records(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
+                      more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Parse a frame of JSON Lines text into the nine log fields.
 
     Blank lines are dropped. ``keep`` names columns of ``lines`` carried in
-    front of the nine fields (for example dt, hh, file_name, line_no).
+    front of the nine fields (for example dt, hh, file_name, line_no), and ``more_fields``
+    further text fields that follow them. Each line is parsed once, however the records
+    are filtered afterwards.
     """
     keep = keep or []
+    schema = T.StructType(LOG_SCHEMA.fields + [T.StructField(name, T.StringType()) for name in more_fields])
     line = F.col(line_col)
     # The check guards the text, not the parsed struct: Spark would repeat the parse for every field of a CASE.
-    parsed = F.from_json(F.when(is_json_object(line), line), LOG_SCHEMA, {"mode": "PERMISSIVE"})
-    return (
-        lines.where(~is_blank(F.col(line_col)))
-        .select(*keep, parsed.alias("_r"))
-        .select(*keep, *[F.col("_r")[name].alias(name) for name in LOG_FIELDS])
-    )
+    parsed = F.from_json(F.when(is_json_object(line), line), schema, {"mode": "PERMISSIVE"})
+    # An unreadable line gives a record of nulls. Spark cannot move filters on the fields below inline, which would repeat the parse.
+    record = F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
+    return lines.where(~is_blank(line)).select(*keep, F.inline(F.array(record)))
+
+
+def _folder_and_name(parts: Column) -> list[Column]:
+    """dt, hh and file_name from the parts of a path."""
+    return [F.element_at(parts, i).alias(name) for i, name in ((-3, "dt"), (-2, "hh"), (-1, "file_name"))]
 
 
 def read_log_lines(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
@@ -104,14 +111,15 @@ def read_log_lines(spark: SparkSession, paths: str | list[str], numbered: bool =
     line. Paths are files, folders or globs shaped ``.../<dt>/<hh>/<file>``. With
     ``numbered`` each line also carries its 1-based line_no: files are still read in
     blocks by many tasks, and a line's number is its place in the block after the
-    lines of the file's earlier blocks.
+    lines of the file's earlier blocks. Without, it carries the ``length`` of its file.
     """
     raw = spark.read.option("lineSep", "\n").text(paths)
     parts = F.split(F.col("_path"), "/")
-    names = [F.element_at(parts, i).alias(name) for i, name in ((-3, "dt"), (-2, "hh"), (-1, "file_name"))]
+    names = _folder_and_name(parts)
     line = F.col("value").alias("line")
     if not numbered:
-        return raw.select(F.col("_metadata.file_path").alias("_path"), "value").select(*names, line)
+        size = F.col("_metadata.file_size").alias("length")
+        return raw.select(F.col("_metadata.file_path").alias("_path"), size, "value").select(*names, "length", line)
     placed = raw.select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"), "value",
@@ -181,6 +189,23 @@ class LogFeed:
         """Records of one hour folder under the fixed log schema."""
         return parse_log_records(self.hour_lines(dt, hh))
 
+    def files(self) -> DataFrame:
+        """Every log-*.json file of the feed: dt, hh, file_name and length, null for a landed line table."""
+        if self.root is None:
+            named = self.all_lines().select("dt", "hh", "file_name").distinct()
+            return named.withColumn("length", F.lit(None).cast("long"))
+        # only the listing is read, not the files
+        listed = self.spark.read.format("binaryFile").load(f"{self.root.rstrip('/')}/*/*/{LOG_FILE_GLOB}")
+        return listed.select(*_folder_and_name(F.split("path", "/")), "length")
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The raw lines of these files of the feed, and of no others."""
+        if self.root is None:
+            names = files.select("dt", "hh", "file_name")
+            return self.all_lines().join(names, names.columns, "left_semi")
+        paths = [f"{self.root.rstrip('/')}/{r.dt}/{r.hh}/{r.file_name}" for r in files.collect()]
+        return read_log_lines(self.spark, paths)
+
     def all_lines(self, numbered: bool = False) -> DataFrame:
         """Every raw line of every log-*.json file of the feed; files give line_no only when ``numbered``."""
         if self.root is not None:

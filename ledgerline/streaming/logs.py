@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.merge import latest_per_key
-from ledgerline.operators.tables import finish_pending_replace, replace_from_stage, save_table, stage, table_exists
+from ledgerline.operators.load_table import create_or_merge
+from ledgerline.operators.tables import rewrite_table, save_table, stage, table_exists
 from ledgerline.plans.ingest import KEY, STORED_COLUMNS, TIE_BREAK, VERSION
 from ledgerline.plans.log_reports import all_null, is_server_error
 from ledgerline.plans.retail import line_revenue
@@ -78,8 +78,6 @@ def merge_folders(batch_lines: DataFrame, table: str, loaded_at: dt.datetime | N
     the whole batch is merged keep-the-latest in one pass.
     """
     spark = batch_lines.sparkSession
-    spark.catalog.refreshTable(table)
-    finish_pending_replace(spark, table)
     records = parse_log_records(batch_lines, keep=["dt", "hh"])
     base = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     order = folder_order(batch_lines)
@@ -89,10 +87,7 @@ def merge_folders(batch_lines: DataFrame, table: str, loaded_at: dt.datetime | N
         F.col("hh").alias("p_hh"),
         F.timestamp_add("MICROSECOND", F.col("_folder"), base).alias(VERSION),
     )
-    stored = spark.table(table)
-    both = stored.select(*STORED_COLUMNS).unionByName(stamped)
-    merged = latest_per_key(both, KEY, VERSION, TIE_BREAK)
-    replace_from_stage(spark, stage(merged, f"stream-{table}"), table)
+    create_or_merge(stamped, table, KEY, VERSION, TIE_BREAK)
 
 
 def stream_log_ingest(spark: SparkSession, root: str, table: str, checkpoint: str,
@@ -105,7 +100,7 @@ def stream_log_ingest(spark: SparkSession, root: str, table: str, checkpoint: st
     if not table_exists(spark, table):
         if initial is None:
             raise ValueError(f"table {table} does not exist and no initial rows were given")
-        save_table(initial.select(*STORED_COLUMNS), table)
+        create_or_merge(initial.select(*STORED_COLUMNS), table)
     lines = log_line_stream(spark, root, max_files_per_trigger)
     _run(lines.writeStream.foreachBatch(lambda df, _epoch: merge_folders(df, table)), checkpoint)
     return current_table(spark, table)
@@ -223,11 +218,10 @@ def raise_alerts(folder_totals: DataFrame, alerts_table: str, threshold: float)
     """Replace the alert rows of the folders in this update, keeping those above ``threshold``."""
     spark = folder_totals.sparkSession
     spark.catalog.refreshTable(alerts_table)
-    finish_pending_replace(spark, alerts_table)
     updated = folder_totals.withColumn("error_share", F.col("server_errors") / F.col("records"))
     fresh = updated.where(F.col("error_share") > threshold)
     keep = spark.table(alerts_table).join(updated.select("dt", "hh"), ["dt", "hh"], "left_anti")
-    replace_from_stage(spark, stage(keep.unionByName(fresh.select(*keep.columns)), "stream-alerts"), alerts_table)
+    rewrite_table(keep.unionByName(fresh.select(*keep.columns)), alerts_table)
 
 
 def stream_error_alerts(spark: SparkSession, root: str, alerts_table: str, checkpoint: str,

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.load_table import create_or_merge, merge_effects
 from ledgerline.operators.tables import save_table
 from ledgerline.plans import ingest, log_reports, retail
 from ledgerline.plans.log_report_jobs import export_by_hour
@@ -44,10 +45,11 @@ def test_audit_counts_keys_and_reduces_hot_ones_before_the_shuffle(spark):
     stored += [(None, None, "d", "1", old)] * 50
     batch = [("kept", "b", "d", "2", old), ("replaced", "b", "d", "2", old), ("new", "b", "d", "2", old), ("new", "c", "d", "2", old)]
     batch += [(None, None, "d", "2", new)] * 50
-    save_table(spark.createDataFrame(stored, schema), "t_audited")
-    counts = ingest._merge_with_audit(spark, "t_audited", spark.createDataFrame(batch, schema), ingest.KEY,
-                                      ingest.VERSION, ingest.TIE_BREAK, True)
-    assert counts == (1, 2, 1, 5)
+    create_or_merge(spark.createDataFrame(stored, schema), "t_audited")
+    create_or_merge(spark.createDataFrame(batch, schema), "t_audited")
+    effects = merge_effects(spark, "t_audited", ingest.KEY, ingest.VERSION, ingest.TIE_BREAK).orderBy("load_no").collect()
+    assert [tuple(r)[1:] for r in effects] == [(4, 0, 0, 4), (1, 2, 1, 5)]
+    assert spark.table("t_audited_loads").where("load_no = 2").count() == 4
     rows = {(r.traceId, r.path, r.p_hh) for r in spark.table("t_audited").collect()}
     assert rows == {("kept", "s", "1"), ("replaced", "b", "2"), ("only", "s", "1"), ("new", "c", "2"), (None, None, "2")}
 

@@ -1,31 +1,9 @@
-"""Replaces that were cut short, session gaps, and components of long chains."""
+"""Session gaps, and components of long chains."""
 
-import pytest
-
-from ledgerline.operators import tables
 from ledgerline.operators.components import connected_components, smallest_members
 from ledgerline.plans.log_reports import client_sessions
 
 
-def test_a_replace_cut_short_is_finished_by_the_next_merge(spark, monkeypatch):
-    stored = spark.createDataFrame([("a", 1), ("b", 1)], "traceId string, version int")
-    tables.save_table(stored, "t_cut_short")
-
-    def emptied_and_lost(writer, name, overwrite=None):
-        spark.sql(f"TRUNCATE TABLE {name}")
-        raise RuntimeError("the process is gone")
-
-    batch = spark.createDataFrame([("b", 2), ("c", 2)], stored.schema)
-    merge = lambda rows: tables.create_or_merge(rows, "t_cut_short", version="version", tie_break=())
-    with monkeypatch.context() as broken:
-        broken.setattr("pyspark.sql.readwriter.DataFrameWriter.insertInto", emptied_and_lost)
-        with pytest.raises(tables.StagedReplaceError):
-            merge(batch)
-    assert spark.table("t_cut_short").count() == 0
-    assert sorted(map(tuple, merge(batch).collect())) == [("a", 1), ("b", 2), ("c", 2)]
-    assert not tables.finish_pending_replace(spark, "t_cut_short")
-
-
 def test_sessions_end_after_more_than_the_gap(spark):
     times = ["10:00:00.000000", "10:30:00.000000", "11:00:00.000001"]
     rows = [("c", f"2024-01-22T{t}", "/p") for t in times]

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import tables
-from ledgerline.operators.tables import StagedReplaceError, create_or_merge, rewrite_table, save_table
-from ledgerline.plans.ingest import catch_up, replay_bucketed, replay_schedule, version_history
+from ledgerline.operators.load_table import create_or_merge
+from ledgerline.operators.tables import rewrite_table, save_table
+from ledgerline.plans.ingest import audit_runs, catch_up, replay_bucketed, replay_schedule, version_history
 from ledgerline.sources.logs import LogFeed
 
 UTC = dt.timezone.utc
@@ -59,7 +60,7 @@ def test_replay_matches_one_pass_catch_up_and_audits(spark):
     assert table_rows(final) == table_rows(closed)
     # The re-run of hour 00 (run 5) overwrites k1's newer status, as load time is the version.
     assert ("k1", "201", "00") in table_rows(final)
-    audit = {r.run_id: r for r in spark.table("t_replay_runs").collect()}
+    audit = {r.run_id: r for r in audit_runs(spark, "t_replay").collect()}
     assert audit[3].status == "no_files" and audit[3].batch_rows == 0
     assert audit[1].inserted == 2 and audit[1].replaced == 1 and audit[1].batch_rows == 3
     assert audit[5].table_rows == final.count()
@@ -70,7 +71,7 @@ def test_replay_resumes_after_a_stop(spark):
     schedule = schedule_frame(spark)
     replay_schedule(spark, feed, schedule.where("run_id <= 2"), "t_resume", stored_frame(spark))
     final = replay_schedule(spark, feed, schedule, "t_resume")
-    assert sorted(r.run_id for r in spark.table("t_resume_runs").collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.run_id for r in audit_runs(spark, "t_resume").collect()) == [1, 2, 3, 4, 5]
     closed = catch_up(stored_frame(spark), feed.all_records(), schedule)
     assert table_rows(final) == table_rows(closed)
 
@@ -110,18 +111,33 @@ def test_first_load_keeps_duplicates_then_merge_collapses(spark):
     assert spark.table("t_first").count() == 2
 
 
-def test_failed_replace_keeps_staging_and_failed_staging_keeps_table(spark, monkeypatch):
+def test_a_failed_write_leaves_the_old_rows(spark):
     save_table(stored_frame(spark), "t_rewrite")
     bad = spark.table("t_rewrite").withColumn("statusCode", F.raise_error(F.lit("boom")))
-    with pytest.raises(Exception):
-        rewrite_table(bad, "t_rewrite")
-    assert spark.table("t_rewrite").count() == 3
-
-    def failing_insert(*args, **kwargs):
-        raise RuntimeError("lost the executor")
-
-    path = tables.stage(spark.table("t_rewrite").limit(1), "t-rewrite")
-    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.insertInto", failing_insert)
-    with pytest.raises(StagedReplaceError) as err:
-        tables.replace_from_stage(spark, path, "t_rewrite")
-    assert spark.read.parquet(err.value.staging).count() == 1
+    for write in (rewrite_table, save_table):
+        with pytest.raises(Exception, match="boom"):
+            write(bad, "t_rewrite")
+        assert spark.table("t_rewrite").count() == 3
+
+
+def test_rows_are_old_or_new_when_the_process_is_lost(spark, monkeypatch):
+    save_table(stored_frame(spark), "t_lost")
+    before = spark.table("t_lost")
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "_point_to", lambda *_: (_ for _ in ()).throw(RuntimeError("the process is gone")))
+        with pytest.raises(RuntimeError):
+            rewrite_table(before.where("traceId = 'k2'"), "t_lost")
+    assert spark.table("t_lost").count() == 3
+    shuffled = before.where("traceId = 'k2'").select(*reversed(before.columns))
+    assert rewrite_table(shuffled, "t_lost").columns == before.columns
+    assert table_rows(spark.table("t_lost")) == [("k2", "302", "00")]
+    assert before.count() == 3  # a frame made earlier goes on with the rows that it was made from
+    for n in (1, 2, 3):
+        rewrite_table(spark.table("t_lost").withColumn("statusCode", F.lit(str(n))), "t_lost")
+    assert spark.table("t_lost").first().statusCode == "3"
+
+
+def test_a_saved_table_can_change_its_columns(spark):
+    for rows in (spark.range(3), spark.range(2).selectExpr("id AS other", "id"), spark.range(4)):
+        assert sorted(save_table(rows, "t_changing").collect()) == sorted(rows.collect())
+    assert spark.catalog.getTable("t_changing").tableType == "MANAGED"
