@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,17 +31,38 @@ def payload_struct(text: Column) -> Column:
 
 
 def masked_payload(text: Column) -> Column:
-    """The payload with every non-null personal value replaced by '***'.
+    """The payload with every non-null personal value replaced by '***', at any depth.
 
     Other keys and values are kept; text that is null or not one JSON object
-    gives null.
+    gives null. Payloads are flat as a rule; only those that hold objects or lists are
+    masked in Python.
     """
     personal = F.array(*[F.lit(n) for n in PAYLOAD_FIELDS])
+    values = object_map(text)
+    deep = F.exists(F.map_values(values), lambda v: value_type(v).startswith("OBJECT") | value_type(v).startswith("ARRAY"))
     masked = F.transform_values(
-        object_map(text),
+        values,
         lambda k, v: F.when(F.array_contains(personal, k) & ~F.is_variant_null(v), F.parse_json(F.lit(f'"{MASK}"'))).otherwise(v),
     )
-    return F.to_json(masked)
+    return F.coalesce(_masked_at_any_depth(F.when(deep, text)), F.to_json(masked))
+
+
+def _masked_at_any_depth(text: Column) -> Column:
+    fields, mask = PAYLOAD_FIELDS, MASK
+
+    def mask_all(texts: pd.Series) -> pd.Series:
+        import json
+
+        def masked(value):
+            if isinstance(value, list):
+                return [masked(v) for v in value]
+            if isinstance(value, dict):
+                return {k: mask if k in fields and v is not None else masked(v) for k, v in value.items()}
+            return value
+
+        return texts.map(lambda text: json.dumps(masked(json.loads(text)), ensure_ascii=False), na_action="ignore")
+
+    return F.pandas_udf(mask_all, "string")(text)
 
 
 def changed_keys(left: Column, right: Column) -> Column:

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import align_to_target, latest_per_key
-from ledgerline.operators.tables import table_exists
+from ledgerline.operators.tables import set_table_property, table_exists, table_property
 from ledgerline.sources.logs import LOG_FIELDS
 
 LOAD = "load_no"
+#: Table property with the number of the first load that is not known to be complete.
+BEGUN = "ledgerline.begun_load"
 #: Loads that may pile up before a merge first makes one of them.
 MOST_LOADS = 500
 
@@ -132,6 +134,24 @@ def _show_newest(spark: SparkSession, name: str, newest: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {newest}")
 
 
+def begin_loads(spark: SparkSession, name: str) -> int:
+    """The number of the next load, once loads that a lost process began and did not end are taken out.
+
+    Call :func:`end_loads` when all that belongs to the loads is done.
+    """
+    begun = table_property(spark, loads_name(name), BEGUN)
+    if begun is not None:
+        _drop(spark, name, [n for n in load_numbers(spark, name) if n >= int(begun)])
+    following = next_load(load_numbers(spark, name))
+    set_table_property(spark, loads_name(name), BEGUN, str(following))
+    return following
+
+
+def end_loads(spark: SparkSession, name: str) -> None:
+    """Makes the loads since :func:`begin_loads` final."""
+    set_table_property(spark, loads_name(name), BEGUN, None)
+
+
 def merge_many(
     batches: DataFrame, name: str, keys: Sequence[str], version: str | None, tie_break: Sequence[str], batch_first: bool = True
 ) -> DataFrame:

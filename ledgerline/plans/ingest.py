@@ -19,16 +19,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.load_table import (
     LOAD,
+    begin_loads,
     create_or_merge,
+    end_loads,
     load_numbers,
     merge_effects,
     merge_many,
-    next_load,
     undo_loads,
 )
 from ledgerline.operators.merge import latest_per_key, upsert
@@ -132,28 +133,28 @@ def load_late_files(spark: SparkSession, feed: LogFeed, table: str, loaded_at: d
 
 # ---- schedules -------------------------------------------------------------------
 
-def finished_runs(spark: SparkSession, table: str) -> set[int]:
-    """Ids of the scheduled runs that ``<table>_files`` has as done."""
-    if not table_exists(spark, f"{table}_files"):
-        return set()
-    return {r[0] for r in spark.table(f"{table}_files").where("file_name IS NULL").select("run_id").collect()}
+def waiting_runs(spark: SparkSession, schedule: DataFrame, table: str) -> list[Row]:
+    """The scheduled runs that ``<table>_files`` does not have as done, in order."""
+    runs = schedule.select("run_id", "base_dt", "p_hh", "loaded_at")
+    if table_exists(spark, f"{table}_files"):
+        runs = runs.join(spark.table(f"{table}_files").where("file_name IS NULL"), "run_id", "left_anti")
+    return runs.orderBy("run_id").collect()
 
 
 def run_schedule(spark: SparkSession, feed: LogFeed, schedule: DataFrame, table: str,
                  load: Callable[[DataFrame], int | None],
-                 parse: Callable[[DataFrame], DataFrame] = parse_log_records) -> None:
+                 parse: Callable[[DataFrame], DataFrame] = parse_log_records,
+                 noted: Callable[[], None] = lambda: None) -> None:
     """Give each scheduled hour's stamped records to ``load`` in ``run_id`` order, those already done left out.
 
     ``schedule`` is a control table with run_id, base_dt, p_hh and loaded_at, one row per
-    run. ``load`` returns the number of the load that it made, if any. A run counts as done once
+    run. ``load`` returns the number of the load that it made, if any, and ``noted`` is
+    called when the run is written down. A run counts as done once
     ``<table>_files`` has its row, so a job that was stopped goes on with the first
     unfinished run; repeating a load that was merged already changes nothing. Runs whose
     folder has no log-*.json file change nothing.
     """
-    done = finished_runs(spark, table)
-    for run in schedule.select("run_id", "base_dt", "p_hh", "loaded_at").orderBy("run_id").collect():
-        if run["run_id"] in done:
-            continue
+    for run in waiting_runs(spark, schedule, table):
         day, hour, number = normalize_date(run["base_dt"]), normalize_hour(run["p_hh"]), None
         try:
             lines = feed.hour_lines(day, hour, check=False)
@@ -161,6 +162,7 @@ def run_schedule(spark: SparkSession, feed: LogFeed, schedule: DataFrame, table:
         except FileNotFoundError:
             lines = None
         note_files(spark, table, lines, number, run["loaded_at"], (run["run_id"], day, hour))
+        noted()
 
 
 def replay_schedule(
@@ -187,11 +189,11 @@ def replay_schedule(
         merge(initial)
 
     def load(batch: DataFrame) -> int | None:
-        number = next_load(load_numbers(spark, table))
+        number = begin_loads(spark, table)
         merge(batch)
         return number if number in load_numbers(spark, table) else None
 
-    run_schedule(spark, feed, schedule, table, load, parse)
+    run_schedule(spark, feed, schedule, table, load, parse, lambda: end_loads(spark, table))
     return spark.table(table)
 
 
@@ -216,8 +218,7 @@ def load_schedule(
         if initial is None:
             raise ValueError(f"table {table} does not exist and no initial rows were given")
         create_or_merge(initial, table, KEY, version, tie_break, batch_first=batch_first)
-    done, first = finished_runs(spark, table), next_load(load_numbers(spark, table))
-    waiting = [r for r in schedule.select("run_id", "base_dt", "p_hh", "loaded_at").orderBy("run_id").collect() if r[0] not in done]
+    first, waiting = begin_loads(spark, table), waiting_runs(spark, schedule, table)
     numbered = [(r[0], normalize_date(r[1]), normalize_hour(r[2]), r[3], first + 2 * n) for n, r in enumerate(waiting)]
     runs = F.broadcast(spark.createDataFrame(numbered, f"run_id long, dt string, hh string, {VERSION} timestamp, {LOAD} long"))
     lines = feed.all_lines()
@@ -229,6 +230,7 @@ def load_schedule(
     empty = {c: F.lit(None) for c in ("file_name", "length", "records")}
     marks = runs.withColumnRenamed(VERSION, "loaded_at").withColumns(empty)
     _note(files.unionByName(marks), table)
+    end_loads(spark, table)
     return merged
 
 

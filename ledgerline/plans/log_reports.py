@@ -294,19 +294,31 @@ def error_rate_by_path_hour(final: DataFrame) -> DataFrame:
 def client_sessions(final: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each client's requests grouped into sessions split by more than ``gap_minutes`` of silence.
 
-    A gap of exactly ``gap_minutes`` continues a session, as Spark's session windows
-    include their end point.
+    A gap of exactly ``gap_minutes`` continues a session. Requests are first joined into
+    stretches per client, hour and path, so that many tasks share the busiest client's
+    requests; sessions are then made of the stretches, of which there are few.
     """
     timed = final.withColumn("_t", event_time(F.col("time"))).where(
         F.col("clientIp").isNotNull() & F.col("_t").isNotNull()
     )
-    window = F.session_window(F.col("_t"), f"{gap_minutes} minutes")
-    return timed.groupBy("clientIp", window.alias("_s")).agg(
-        F.min("_t").alias("session_start"),
-        F.max("_t").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
+    gap = F.lit(dt.timedelta(minutes=gap_minutes))
+    requests = timed.select("clientIp", "_t", "path", hour_of(F.col("_t")).alias("_hour"))
+    in_hour = Window.partitionBy("clientIp", "_hour").orderBy("_t")
+    silence = F.when(F.col("_t") - F.lag("_t").over(in_hour) > gap, 1).otherwise(0)
+    stretches = requests.withColumn("_silence", silence).withColumn("_stretch", F.sum("_silence").over(in_hour)).groupBy(
+        "clientIp", "_hour", "_stretch", "path"
+    ).agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_requests"))
+    in_order = Window.partitionBy("clientIp").orderBy("_start", "_end", "path")
+    so_far = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("_start") - so_far > gap, 1).otherwise(0)
+    return stretches.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(in_order)).groupBy(
+        "clientIp", "_session"
+    ).agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_requests").alias("requests"),
         F.count_distinct("path").alias("paths"),
-    ).drop("_s")
+    ).drop("_session")
 
 
 def payload_fields(final: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -339,8 +351,13 @@ def status_code_counts(final: DataFrame) -> DataFrame:
 
 
 def canonical_client_counts(final: DataFrame) -> DataFrame:
-    return final.groupBy(canonical_ip(F.col("clientIp")).alias("client")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("traceId").alias("traces")
+    """Requests and traces per client, however its address is written.
+
+    ``final`` has one row per trace. Addresses are rewritten once each, after counting.
+    """
+    written = final.groupBy("clientIp").agg(F.count(F.lit(1)).alias("requests"), F.count("traceId").alias("traces"))
+    return written.groupBy(canonical_ip(F.col("clientIp")).alias("client")).agg(
+        F.sum("requests").alias("requests"), F.sum("traces").alias("traces")
     )
 
 

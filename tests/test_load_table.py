@@ -129,3 +129,23 @@ def test_a_huge_key_is_numbered_by_many_tasks(spark, monkeypatch):
     spark.conf.unset(small)
     ranges = spark.read.parquet(staged["ranges"]).groupBy("_range").count().collect()
     assert len(ranges) > 3 and max(r["count"] for r in ranges) < 1500
+
+
+def test_a_run_lost_before_it_was_noted_counts_once(spark, monkeypatch):
+    lines = spark.createDataFrame(
+        [("2024-01-22", "08", "log-1.json", 1, '{"traceId":"new"}'), ("2024-01-22", "09", "log-1.json", 1, '{"traceId":"new"}')],
+        "dt string, hh string, file_name string, line_no int, line string",
+    )
+    runs = [(n, "2024-01-22", hour, LOAD + dt.timedelta(hours=n)) for n, hour in enumerate(("08", "09", "10"), 1)]
+    schedule = spark.createDataFrame(runs, "run_id long, base_dt string, p_hh string, loaded_at timestamp")
+    stored = LogFeed(spark, lines=lines).hour("2024-01-22", 8).limit(0)
+    stamped = stored.withColumns({"p_dt": F.lit(""), "p_hh": F.lit(""), "etl_cre_dtm": F.lit(LOAD)})
+    for load in (ingest.replay_schedule, ingest.load_schedule):
+        name = f"t_{load.__name__}"
+        with monkeypatch.context() as broken:
+            broken.setattr(ingest, "_note", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                load(spark, LogFeed(spark, lines=lines), schedule, name, stamped)
+        load(spark, LogFeed(spark, lines=lines), schedule, name)
+        audit = ingest.audit_runs(spark, name).orderBy("run_id").collect()
+        assert [tuple(r)[3:] for r in audit] == [("ok", 1, 1, 0, 0, 1), ("ok", 1, 0, 1, 0, 1), ("no_files", 0, 0, 0, 0, 1)]
