@@ -20,34 +20,38 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
-#: What a target name says about its value, by the parts of the name.
+#: What a target name says about its value. These count wherever they stand in a name ...
 NAME_SCORES = {
-    "password": 0.6, "passwd": 0.6, "passphrase": 0.6, "pwd": 0.5, "secret": 0.6, "token": 0.5,
-    "credential": 0.5, "apikey": 0.6, "api_key": 0.6, "private_key": 0.6, "access_key": 0.6, "auth": 0.3,
+    "password": 0.6, "passwd": 0.6, "passphrase": 0.6, "secret": 0.6, "credential": 0.5, "apikey": 0.6, "api_key": 0.6,
+    "private_key": 0.6, "access_key": 0.6,
 }
-_NAME_HINTS = tuple(NAME_SCORES)
+#: ... and these as words of their own only: a tokenizer or an authority is no secret.
+WORD_SCORES = {"pwd": 0.5, "token": 0.5, "auth": 0.3}
+_NAME_HINTS = (*NAME_SCORES, *WORD_SCORES, "api-key", "private-key", "access-key", "privatekey", "accesskey")
 #: A literal is reported from this score on.
 LEAST_SCORE = 0.8
 
-#: A declared type, as in Python, TypeScript, Kotlin and Rust: ``str | None``, ``Map<string, string>``, ``&'static str``.
-_TYPE = (
-    r"""(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+[A-Za-z_][\w.:]*+"""
-    r"""(?:\[[^=\n]{0,100}\]|<[^=\n]{0,100}>)?[?!]?+"""
-)
-#: name, perhaps a type, an assignment sign, then a quoted literal or a bare value, as in source code, JSON, YAML, INI and shell.
-_PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]*+"""
-    rf"""(?:[?!]?+[ \t]*+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+(?=[ \t]++=(?![=>])|=[ \t]*+["']))?"""
-    r"""[ \t]*+(?::=|=>|[=:](?!=))[ \t]*+"""
-    r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;\#()\[\]{}]++))"""
+#: The parts of source and configuration text. Each takes what it has matched, so a text is passed over once.
+_PART = re.compile(
+    r"""(?P<escape>\\.)|(?P<long>\"{3}|'{3})|(?P<string>"(?:[^"\\\n]++|\\.)*+"|(?<!\w)'(?:[^'\\\n]++|\\.)*+')"""
+    r"""|(?P<line>\n)|(?P<compare>[=!]=+)|(?P<assign>=>|:=|=)|(?P<colon>:)|(?P<name>[A-Za-z_$][\w$.-]*+)"""
+    r"""|(?P<open>[<\[({])|(?P<close>[>\])}])|(?P<stop>[,;])|(?P<mark>[?!])|(?P<other>\S)"""
 )
+_BLANKS = re.compile(r"[ \t]*+")
+#: A value without quotes, as in YAML, INI and shell.
+_BARE = re.compile(r"""[^\s"',;\#()\[\]{}]++""")
+#: A YAML value that starts on the next line.
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\n[ \t]++(\S++)")
 _NAME = re.compile(r"[A-Za-z_][\w.-]*+\Z")
 _PLACEHOLDER = re.compile(r"(?i)\A(?:[x*.\-_]+|change.?me.*|example.*|your.*|none|null|true|false|<.*>|\$\{?.*)\Z")
 
 
 def _name_score(name: str) -> float:
-    name = re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower().replace("-", "_")
-    return max((score for part, score in NAME_SCORES.items() if part in name), default=0.0)
+    name = re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
+    name = re.sub(r"[^a-z0-9]+", "_", name)
+    words = {word.removesuffix("s") for word in name.split("_")}
+    scores = [score for part, score in NAME_SCORES.items() if part in name]
+    return max(scores + [score for word, score in WORD_SCORES.items() if word in words], default=0.0)
 
 
 def _value_score(value: str) -> float:
@@ -58,18 +62,98 @@ def _value_score(value: str) -> float:
     return 0.1 * kinds + 0.1 * (len(set(value)) >= 8)
 
 
+class AssignmentLexer:
+    """Reads a text once and notes which literals and which other names each name is given.
+
+    Knows quoted strings with escapes, triple quotes, bare and block values, values put
+    together with ``+``, keys in quotes or brackets, and declarations with a type, such as
+    ``password: str | None = "..."``.
+    """
+
+    def __init__(self, text: str):
+        self.text = text
+        self.literals: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        self.aliases: dict[str, list[str]] = defaultdict(list)
+        self.unclosed: set[str] = set()
+        self._read()
+
+    def _read(self) -> None:
+        at, name, declared, depth = 0, None, None, 0
+        while part := _PART.search(self.text, at):
+            kind, at = part.lastgroup, part.end()
+            if kind == "name":
+                name = part.group()
+            elif kind == "string":
+                name = part.group()[1:-1] if _NAME.match(part.group()[1:-1]) else None
+            elif kind == "long":
+                at, name = self._long_string(part.start())[1], None
+            elif kind in ("assign", "colon"):
+                target = name
+                if kind == "assign" and declared:  # what followed the colon was a type
+                    target = declared
+                    self.literals[target].pop()
+                declared = None
+                if target:
+                    before = len(self.literals[target])
+                    at = self._values(target, at)
+                    if kind == "colon" and len(self.literals[target]) > before:
+                        start, end = self.literals[target][-1]
+                        declared, depth = target, self.text.count("<", start, end) - self.text.count(">", start, end)
+                name = None
+            elif kind in ("open", "close"):
+                depth += 1 if kind == "open" else -1
+            elif kind == "line" or kind == "stop" and depth <= 0:
+                name = declared = None
+            elif kind != "mark":
+                name = None
+
+    def _long_string(self, start: int) -> tuple[tuple[int, int] | None, int]:
+        """The stripped inside of a triple-quoted string, if it ends, and where to go on."""
+        quotes = self.text[start : start + 3]
+        end = -1 if quotes in self.unclosed else self.text.find(quotes, start + 3)
+        if end < 0:
+            self.unclosed.add(quotes)
+            return None, start + 3
+        inside = self.text[start + 3 : end]
+        first = start + 3 + len(inside) - len(inside.lstrip())
+        return (first, first + len(inside.strip())), end + 3
+
+    def _values(self, target: str, at: int) -> int:
+        """Notes the values from ``at`` on that ``target`` is given, and returns where they end."""
+        while True:
+            at = _BLANKS.match(self.text, at).end()
+            part = _PART.match(self.text, at)
+            if part and part.lastgroup == "long":
+                span, at = self._long_string(at)
+            elif part and part.lastgroup == "string":
+                span, at = (part.start() + 1, part.end() - 1), part.end()
+            elif block := _BLOCK.match(self.text, at):
+                span, at = block.span(1), block.end()
+            elif bare := _BARE.match(self.text, at):
+                start, at = bare.span()
+                if self.text[at - 1] == "=" and self.text[at : at + 1] in ('"', "'"):
+                    at -= 1  # a type right before its assignment
+                span = (start, at)
+                if _NAME.match(self.text[start:at]):
+                    self.aliases[target].append(self.text[start:at])
+            else:
+                return at
+            if span:
+                self.literals[target].append(span)
+            following = _BLANKS.match(self.text, at).end()
+            if self.text[following : following + 1] != "+":
+                return at
+            at = following + 1
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """Literals that reach a sensitive name, directly or through other names: (start, end, score).
 
     ``KEY = "..."`` followed by ``password = KEY`` scores the literal of ``KEY`` by
     the name ``password``.
     """
-    literals, aliases = defaultdict(list), defaultdict(list)
-    for m in _PAIR.finditer(text):
-        group = m.lastindex
-        if group == 4 and _NAME.match(m[4]):
-            aliases[m[1]].append(m[4])
-        literals[m[1]].append(m.span(group))
+    lexer = AssignmentLexer(text)
+    literals, aliases = lexer.literals, lexer.aliases
     names = {name: _name_score(name) for name in literals}
     waiting = [name for name, score in names.items() if score]
     while waiting:  # a name takes the best score of the names that it is assigned to
@@ -85,7 +169,7 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
         for start, end in spans
         if text[start:end] not in literals and (value := _value_score(text[start:end]))
     )
-    return sorted(x for x in scored if x[2] >= LEAST_SCORE)
+    return sorted({x for x in scored if x[2] >= LEAST_SCORE})
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int, float]]:
@@ -112,7 +196,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     Kinds: ``assign`` (a credential word and a value of 12 or more characters),
     ``access`` (access key ids), ``hex`` (runs of 16 or more hex digits), and
     ``lexed`` (literals that score high by the sensitive name they are assigned to).
-    Null and empty texts have no spans. Rows are independent: repeated rows and null
+    Null and empty texts have no spans. A text is read once, however long its lines are. Rows are independent: repeated rows and null
     ids stay as they are. A column named ``secrets`` is replaced.
     """
     return documents.withColumn("secrets", F.pandas_udf(_spans, SPANS)("text"))
