@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +23,33 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _runs(words: Column) -> Column:
-    """All runs of five elements; fewer elements count as one run, none as no run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
-    return F.filter(F.transform(starts, lambda i: F.slice(words, i, SHINGLE_WORDS)), lambda run: F.size(run) > 0)
+def run_length(words: Column) -> Column:
+    """Words in a shingle of an item: five, or all that it has."""
+    return F.least(F.size(words), F.lit(SHINGLE_WORDS))
 
 
-def shingles(text: Column) -> Column:
-    """The distinct five-word shingles of a text, as text."""
-    return F.array_distinct(_with(text_words(text), lambda w: F.transform(_runs(w), lambda run: F.array_join(run, " "))))
+def _runs(words: Column, lengths: Sequence[int]) -> Column:
+    """All runs of so many elements; without ``lengths``, those of an item."""
 
+    def runs(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+        found = F.transform(starts, lambda i: F.slice(words, i, length))
+        return F.filter(found, lambda run: (F.size(run) == length) & (F.size(run) > 0))
 
-def shingle_hashes(text: Column) -> Column:
-    """64-bit hashes of the five-word shingles of a text, in order."""
+    return F.concat(*[runs(F.lit(n)) for n in lengths]) if lengths else runs(run_length(words))
+
+
+def shingles(text: Column, lengths: Sequence[int] = ()) -> Column:
+    """The distinct shingles of a text, as text."""
+    return F.array_distinct(
+        _with(text_words(text), lambda w: F.transform(_runs(w, lengths), lambda run: F.array_join(run, " ")))
+    )
+
+
+def shingle_hashes(text: Column, lengths: Sequence[int] = ()) -> Column:
+    """64-bit hashes of the shingles of a text, in order."""
     hashed = F.transform(text_words(text), lambda word: F.xxhash64(word))
-    return _with(hashed, lambda h: F.transform(_runs(h), lambda run: F.xxhash64(run)))
+    return _with(hashed, lambda h: F.transform(_runs(h, lengths), lambda run: F.xxhash64(run)))
 
 
 def _sketches(items: DataFrame, containment: float) -> DataFrame:
@@ -64,21 +76,22 @@ def find_benchmark_items(
     looked up, whatever its id.
 
     Null and empty texts and items match nothing. An item of fewer than five words is
-    one shingle and matches only a text of just these words. Repeated items are
-    reported once per ``item_id``.
+    one shingle, and texts are searched for runs of its length as well, so it is found
+    wherever its words stand together. Repeated items are reported once per ``item_id``.
     """
     text = F.col("text")
-    items = benchmark.select("item_id", shingles(text).alias("item_shingles"), F.array_distinct(shingle_hashes(text)).alias("h"))
-    items = items.select("item_id", "item_shingles", F.size("h").alias("n_shingles"), F.array_sort("h").alias("hashes"))
+    items = benchmark.select("item_id", run_length(text_words(text)).alias("length"), shingles(text).alias("item_shingles"), F.array_distinct(shingle_hashes(text)).alias("h"))
+    items = items.select("item_id", "length", "item_shingles", F.size("h").alias("n_shingles"), F.array_sort("h").alias("hashes"))
     items = durable(items.where("n_shingles > 0").distinct())
     sketches = durable(_sketches(items, containment))
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [SHINGLE_WORDS]
     hits = (
-        documents.select("text", F.explode(shingle_hashes(text)).alias("hash"))
+        documents.select("text", F.explode(shingle_hashes(text, lengths)).alias("hash"))
         .join(small_or_whole(sketches, sketches.count()), "hash", "left_semi")
         .select("text")
         .distinct()
     )
-    found = hits.select(text_key(text).alias("text_key"), shingles(text).alias("held"))
+    found = hits.select(text_key(text).alias("text_key"), shingles(text, lengths).alias("held"))
     wanted = items.select("item_id", "n_shingles", F.explode("item_shingles").alias("s"))
     return (
         found.select("text_key", F.explode("held").alias("s"))

@@ -151,13 +151,16 @@ def top_products(embeddings: DataFrame, top: int = TOP, every: int = QUERY_EVERY
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``, a null one last. Vectors that are null or hold a null or
-    non-finite component take no part; a shorter vector counts as padded with zeros.
+    non-finite component take no part; a shorter vector, an empty
+    one too, counts as padded with zeros.
     Rows that repeat an id are rows of their own, as queries and as results.
     """
     spark = embeddings.sparkSession
     vectors = embeddings.select(
         F.coalesce(F.col("vec_id").cast("long"), F.lit(NO_ID)).alias("vec_id"), scaled(F.col("embedding")).alias("vector")
-    ).where("vector IS NOT NULL AND size(vector) > 0")
+    ).where("vector IS NOT NULL")
+    nothing = F.array(F.lit(0)).cast(vectors.schema["vector"].dataType)
+    vectors = vectors.withColumn("vector", F.when(F.size("vector") == 0, nothing).otherwise(F.col("vector")))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     order = [F.col("length").desc(), F.col("vec_id")]
     ranged = vectors.withColumn("length", length).repartitionByRange(*order).sortWithinPartitions(*order)
