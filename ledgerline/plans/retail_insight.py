@@ -126,6 +126,23 @@ def repaired_sales(sales: DataFrame) -> DataFrame:
     return typed.withColumn("clean", F.when(usable, F.col("clean")))
 
 
+def sales_totals(sales: DataFrame) -> DataFrame:
+    """Records, units and revenue of every store, product and month, and of all levels above them.
+
+    A column that is left out of a level is null. Records without a store, a product or a
+    real date are left out, so null always means all.
+    """
+    dated = with_sale_date(sales).dropna(subset=["Store_ID", "Product_ID", "Date"])
+    return dated.withColumn("month", F.trunc("Date", "month")).cube("Store_ID", "Product_ID", "month").agg(
+        F.count(F.lit(1)).alias("records"), *units_revenue()
+    )
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales totals at every level, saved as one table for SQL users."""
+    return save_table(sales_totals(sales_of(spark, tables_dir)), fresh_name("sales_cube"))
+
+
 def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_drivers(sales_of(spark, tables_dir))
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.payloads import payload_struct
+from ledgerline.operators.load_table import replace_rows
 from ledgerline.operators.tables import (
+    drop_stage,
     rewrite_table,
     save_table,
     set_table_property,
@@ -17,9 +20,11 @@ from ledgerline.operators.tables import (
     table_property,
 )
 from ledgerline.plans.ingest import STORED_COLUMNS, VERSION
-from ledgerline.plans.log_jobs import feed_of, final_log_table, fresh_name, schedule_of
-from ledgerline.sources.logs import LOG_FIELDS, LogFeed, is_log_file
+from ledgerline.plans.log_jobs import feed_of, final_log_table, fresh_name, loaded_table, schedule_of
+from ledgerline.sources.logs import LOG_FIELDS, LogFeed, event_time, is_log_file
 
+#: Columns with the personal data of members.
+PAYLOADS = ("request", "response")
 #: Table property that holds the step, first day to stay and name of an unfinished move to the archive.
 PENDING_MOVE = "ledgerline.pending_move"
 
@@ -101,6 +106,51 @@ def rebuild_from_files(spark: SparkSession, root: str, table: str) -> DataFrame:
     return save_table(named.select(*STORED_COLUMNS, "file_name", "line_no"), table)
 
 
+def inactive_members(rows: DataFrame, days: int) -> DataFrame:
+    """Members, by lower-cased email, whose last request lies over ``days`` days before anybody's latest.
+
+    A member's requests are those with their email in either payload. Members without a
+    readable time are not among them.
+    """
+    seen = rows.select(F.explode(F.array(*_members())).alias("member"), event_time(F.col("time")).alias("at"))
+    last = seen.where("member IS NOT NULL AND at IS NOT NULL").groupBy("member").agg(F.max("at").alias("last"))
+    latest = last.agg(F.max("last").alias("latest"))
+    return last.join(F.broadcast(latest), F.col("last") < F.col("latest") - F.lit(dt.timedelta(days=days))).select("member")
+
+
+def _members() -> list[Column]:
+    """The member that each payload belongs to, null without an email."""
+    return [F.lower(payload_struct(F.col(side))["email"]) for side in PAYLOADS]
+
+
+def erase_members(spark: SparkSession, table: str, days: int = 3) -> DataFrame:
+    """Empty every payload of members who have been inactive for over ``days`` days; requests stay.
+
+    ``table`` is one that keeps its loads. They are replaced by the erased rows, so no
+    earlier load goes on holding the data. Returns the rows with ``erased``, true where a
+    payload was emptied. A second run finds nothing more to erase.
+    """
+    rows = spark.table(table)
+    listed = stage(inactive_members(rows, days), "inactive-members")
+    gone = spark.read.parquet(listed)
+    marked = rows
+    for side, member in zip(PAYLOADS, _members()):
+        found = gone.select(F.col("member").alias(f"_{side}"))
+        marked = marked.join(found, member == F.col(f"_{side}"), "left")
+    emptied = {side: F.when(F.col(f"_{side}").isNotNull(), "{}").otherwise(F.col(side)) for side in PAYLOADS}
+    erased = F.coalesce(*[f"_{side}" for side in PAYLOADS]).isNotNull()
+    result = marked.withColumn("erased", erased).withColumns(emptied).select(*rows.columns, "erased")
+    result = spark.read.parquet(stage(result, "erased"))
+    replace_rows(result, table)
+    drop_stage(spark, listed)
+    return result
+
+
+def member_erasure(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """The log table after all scheduled loads, without the personal data of long-inactive members."""
+    return erase_members(spark, loaded_table(spark, tables_dir), days)
+
+
 def log_retention_archive(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
     """The log table and its archive after a move, read back together."""
     table = fresh_name("log_ingest")

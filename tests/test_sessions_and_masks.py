@@ -1,13 +1,18 @@
-"""Masked payloads, sessions and client counts on small made rows."""
+"""Masked and erased personal data, sessions, client counts, sales totals and inferred columns on small made rows."""
 
 import datetime as dt
 import json
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payloads import masked_payload
+from ledgerline.operators.load_table import create_or_merge
 from ledgerline.plans.log_reports import canonical_client_counts, client_sessions
+from ledgerline.plans.retail_insight import sales_totals
+from ledgerline.plans.upkeep import erase_members
+from ledgerline.sources.sales import read_json, schema_table
 
 
 def test_personal_values_are_masked_at_any_depth(spark):
@@ -40,3 +45,42 @@ def test_clients_are_counted_in_one_written_form(spark):
     rows = [("a", "1.2.3.4"), ("b", "01.2.3.4"), (None, "1.2.3.4"), ("c", "::1"), ("d", "junk"), ("e", None)]
     found = canonical_client_counts(spark.createDataFrame(rows, "traceId string, clientIp string")).collect()
     assert {tuple(r) for r in found} == {("1.2.3.4", 3, 2), ("::1", 1, 1), (None, 2, 2)}
+
+
+def test_inactive_members_are_erased_everywhere(spark):
+    # made-up members
+    def row(trace, time, request, response):
+        return trace, f"2024-01-{time}T00:00:00.000000" if time else None, *(f'{{"email":"{e}"}}' if e else "{}" for e in (request, response))
+
+    rows = [
+        row("a", "20", "Old@x", "old@X"), row("b", "10", "old@x", "new@x"), row("c", "24", "new@x", None),
+        row("d", "21", "edge@x", None), row("e", None, "timeless@x", None), (None, None, None, "no json"),
+    ]
+    create_or_merge(spark.createDataFrame(rows, "traceId string, time string, request string, response string"), "t_erased", version=None)
+    found = {r.traceId: (r.request, r.response, r.erased) for r in erase_members(spark, "t_erased").collect()}
+    kept = {r[0]: (r[2], r[3], False) for r in rows}
+    assert found == kept | {"a": ("{}", "{}", True), "b": ("{}", '{"email":"new@x"}', True)}
+    assert {r.traceId: (r.request, r.response) for r in spark.table("t_erased").collect()} == {k: v[:2] for k, v in found.items()}
+    assert spark.table("t_erased_loads").where("lower(request) LIKE '%old@x%'").count() == 0
+    assert not any(r.erased for r in erase_members(spark, "t_erased").collect())
+
+
+def test_sales_totals_at_every_level(spark):
+    rows = [
+        ("2024-01-01", 2.0, "A1", 3, "001"), ("2024-01-31", 1.5, "A1", 2, "001"), ("2024-02-01", 1.0, "B1", None, "001"),
+        ("2024-02-01", 1.0, "B1", -1, "002"), ("2024-02-30", 1.0, "B1", 1, "002"), ("2024-02-01", 1.0, None, 1, "002"),
+    ]
+    sales = spark.createDataFrame(rows, "Date string, Price double, Product_ID string, Quantity long, Store_ID string")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in sales_totals(sales).collect()}
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert found[None, None, None] == (4, 4, Decimal("8.00")) and found["001", "A1", january] == (2, 5, Decimal("9.00"))
+    assert found["001", "B1", february] == (1, None, None) and found[None, "B1", None] == (2, -1, Decimal("-1.00"))
+    for level in range(8):
+        rows_of = [v for k, v in found.items() if [x is None for x in k] == [bool(level & bit) for bit in (1, 2, 4)]]
+        assert (sum(r[0] for r in rows_of), sum(r[1] or 0 for r in rows_of)) == (4, 4)
+
+
+def test_inferred_columns_are_reported_in_order(spark, tmp_path):
+    (tmp_path / "sales.json").write_text('{"b":1,"a":"x"}\n{"b":2.5,"c":{"d":true}}\n')
+    found = schema_table(read_json(spark, str(tmp_path))).orderBy("position").collect()
+    assert [tuple(r) for r in found] == [(1, "a", "string"), (2, "b", "double"), (3, "c", "struct<d:boolean>")]
