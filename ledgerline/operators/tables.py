@@ -156,10 +156,11 @@ def rewrite_partitions(df: DataFrame, name: str, column: str, values: Sequence[i
     spark = df.sparkSession
     folder = _new_version(spark, name)
     align_to_target(df, spark.table(name).columns).write.partitionBy(column).parquet(folder)
+    there = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     for value in values:
         part, place = f"PARTITION ({column} = {value})", f"{folder}/{column}={value}"
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{place}'")
-        spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{place}'")
+        change = f"{part} SET" if f"{column}={value}" in there else f"ADD {part}"
+        spark.sql(f"ALTER TABLE {name} {change} LOCATION '{place}'")
         _retire(spark, f"{name} {part}", place)
     spark.catalog.refreshTable(name)
     return spark.table(name)
