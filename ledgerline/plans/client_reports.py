@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -15,6 +16,9 @@ from ledgerline.plans.log_jobs import final_log_table, fresh_name
 from ledgerline.plans.log_reports import is_server_error, payload_fields
 from ledgerline.sources.logs import event_time, hour_of
 
+#: From looking at a product to paying.
+PURCHASE_PATHS = ("/product/view", "/cart/add", "/order/create", "/payment/confirm")
+
 
 def _timed_requests(final: DataFrame) -> DataFrame:
     """Requests of known clients with a readable event time, as ``_t``."""
@@ -68,6 +72,39 @@ def refused_peaks(final: DataFrame, span_minutes: int = 10) -> DataFrame:
     )
 
 
+def funnel_steps(final: DataFrame, paths: Sequence[str] = PURCHASE_PATHS) -> DataFrame:
+    """Clients that complete each of the ``paths`` in order, with their share of those at the first.
+
+    Only successful requests count, each strictly later than the one before. For every
+    client and hour it is worked out how far the hour leads from each step on; a client's
+    hours, of which there are few, are then followed in order. So many tasks share the
+    busiest client's requests.
+    """
+    successful = _timed_requests(final).where(F.startswith("statusCode", F.lit("2")) & F.col("path").isin(*paths))
+    requests = successful.select("clientIp", "path", "_t", hour_of(F.col("_t")).alias("_hour"))
+    in_hour = Window.partitionBy("clientIp", "_hour")
+    # _from_i_j: when a client that has done i steps before this hour does step j
+    for done in range(len(paths)):
+        for step in range(done + 1, len(paths) + 1):
+            fits = F.col("path") == paths[step - 1]
+            if step > done + 1:
+                fits = fits & (F.col("_t") > F.col(f"_from_{done}_{step - 1}"))
+            requests = requests.withColumn(f"_from_{done}_{step}", F.min(F.when(fits, F.col("_t"))).over(in_hour))
+    reached = [
+        F.lit(done) + sum(F.max(F.col(f"_from_{done}_{step}")).isNotNull().cast("int") for step in range(done + 1, len(paths) + 1))
+        for done in range(len(paths))
+    ]
+    hours = requests.groupBy("clientIp", "_hour").agg(F.array(*reached, F.lit(len(paths))).alias("_leads_to"))
+    in_order = F.array_sort(F.collect_list(F.struct("_hour", "_leads_to")))
+    clients = hours.groupBy("clientIp").agg(
+        F.aggregate(in_order, F.lit(0), lambda done, hour: F.get(hour["_leads_to"], done)).alias("_done")
+    )
+    counts = [F.count(F.when(F.col("_done") >= step, 1)) for step in range(1, len(paths) + 1)]
+    steps = [F.struct(F.lit(i).alias("step"), F.lit(path).alias("path"), n.alias("clients"), F.try_divide(n, counts[0]).alias("share"))
+             for i, (path, n) in enumerate(zip(paths, counts), 1)]
+    return clients.agg(F.array(*steps).alias("_steps")).select(F.inline("_steps"))
+
+
 def latest_profiles(final: DataFrame) -> DataFrame:
     """Each member's profile from the latest request that carries the email, without passwords."""
     times = final.select("traceId", "time", "request", F.lit(None).cast("string").alias("response"))
@@ -115,6 +152,10 @@ def auth_failure_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refused_peaks(final_log_table(spark, tables_dir))
 
 
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel_steps(final_log_table(spark, tables_dir))
+
+
 def member_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The members' latest profiles, saved as a table."""
     return save_table(latest_profiles(final_log_table(spark, tables_dir)), fresh_name("members"))

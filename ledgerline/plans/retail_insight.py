@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,6 +106,50 @@ def demand_clusters(sales: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     return model.transform(shaped).select("Product_ID", "cluster", "units", "weekly_share")
 
 
+def _take_back(days: pd.Series, sold: pd.Series, returned: pd.Series) -> pd.Series:
+    """For each product's days in order: which units of which sale day every return takes."""
+    matches = []
+    for product in zip(days, sold, returned):
+        open_sales, found = [], []
+        for day, units, back in zip(*product):
+            if units:
+                open_sales.append([day, units])
+            while back:
+                if not open_sales:
+                    found.append({"return_day": day, "sale_day": None, "units": back})
+                    break
+                taken = min(back, open_sales[-1][1])
+                found.append({"return_day": day, "sale_day": open_sales[-1][0], "units": taken})
+                back -= taken
+                open_sales[-1][1] -= taken
+                if not open_sales[-1][1]:
+                    open_sales.pop()
+        matches.append(found)
+    return pd.Series(matches, dtype=object)
+
+
+def matched_returns(sales: DataFrame) -> DataFrame:
+    """The sale days whose units each return day takes back, per store and product.
+
+    A return takes the latest units sold up to its day that no earlier return took; what
+    no sale covers has a null ``sale_date``. Records without a store, product, quantity or
+    real date are left out. Sales are summed per day first, so a product is a short list
+    of days, and only products with returns are looked at.
+    """
+    dated = with_sale_date(sales).dropna(subset=["Store_ID", "Product_ID", "Quantity", "Date"])
+    daily = dated.groupBy("Store_ID", "Product_ID", F.unix_date("Date").alias("day")).agg(
+        F.sum(F.greatest("Quantity", F.lit(0))).alias("sold"), F.sum(-F.least("Quantity", F.lit(0))).alias("returned")
+    )
+    products = daily.groupBy("Store_ID", "Product_ID").agg(
+        F.array_sort(F.collect_list(F.struct("day", "sold", "returned"))).alias("_days"), F.sum("returned").alias("_returned")
+    ).where("_returned > 0")
+    take_back = F.pandas_udf(_take_back, "array<struct<return_day int, sale_day int, units long>>")
+    return products.select("Store_ID", "Product_ID", F.inline(take_back("_days.day", "_days.sold", "_days.returned"))).select(
+        "Store_ID", "Product_ID", F.date_from_unix_date("return_day").alias("return_date"),
+        F.date_from_unix_date("sale_day").alias("sale_date"), "units",
+    )
+
+
 def repaired_sales(sales: DataFrame) -> DataFrame:
     """Every record with its typed and repaired fields under ``clean``, null when it cannot be used.
 
@@ -143,6 +188,10 @@ def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(sales_totals(sales_of(spark, tables_dir)), fresh_name("sales_cube"))
 
 
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matched_returns(sales_of(spark, tables_dir))
+
+
 def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_drivers(sales_of(spark, tables_dir))
 
