@@ -50,11 +50,17 @@ def _file_system(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the cluster's file system has that folder."""
+    folder, fs = _file_system(spark, path)
+    return fs.exists(folder)
+
+
 def publish_folder(spark: SparkSession, written: str, path: str) -> None:
     """Give a finished folder its final name, so that readers see all of it or none."""
     source, fs = _file_system(spark, written)
     target, _ = _file_system(spark, path)
-    if fs.exists(target):
+    if folder_exists(spark, path):
         raise FileExistsError(path)
     if not fs.rename(source, target):
         raise OSError(f"could not rename {written} to {path}")
