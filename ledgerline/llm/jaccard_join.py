@@ -291,11 +291,15 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     rows = F.struct("doc_id", "text_key")
     kept = groups.where("`group` IS NOT NULL").groupBy("group").agg(F.min(rows).alias("kept"))
     kept = kept.select(F.col("kept.doc_id").alias("_doc"), F.col("kept.text_key").alias("_key"))
-    marked = documents.withColumn("_text", text_key(F.col("text")))
-    same = (F.col("_text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
     wordless = F.coalesce(F.col("text"), F.lit("")).rlike(r"\A[\x20\x09-\x0D]*\z")
-    staying = marked.where(~wordless).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"])
-    return staying.unionByName(marked.where(wordless)).drop("_text")
+    # the row travels in one column, so none of its names can clash with those here
+    marked = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "doc_id",
+        text_key(F.col("text")).alias("text_key"), wordless.alias("wordless"),
+    )
+    same = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
+    staying = marked.where("NOT wordless").join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return staying.unionByName(marked.where("wordless")).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
