@@ -274,7 +274,8 @@ def group_documents(documents: DataFrame) -> DataFrame:
     joined = smallest_members(link_sets(distinct))
     owned = sets.drop("tokens", "n_first").join(joined, F.col("set_key") == F.col("node"), "left")
     owned = owned.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")))
-    least = owned.where("`group` IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
+    # written out, so that Spark can split the join on a group of very many documents
+    least = durable(owned.where("`group` IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least")))
     smallest = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return owned.join(least, "group", "left").select(
         "doc_id", "text_key", "n_shingles", smallest.alias("component_id"), "group"

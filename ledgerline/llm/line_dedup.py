@@ -101,7 +101,8 @@ def dedup_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, ba
     runs = LineRuns()
     for batch in range(batches):
         runs.add(held.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    common = runs.all().where(F.col("n_docs") >= least_documents)
+    # written out, so that Spark can split the join on a line that very many documents hold
+    common = durable(runs.all().where(F.col("n_docs") >= least_documents))
     dropped = (
         held.join(common, "digest")
         .where("doc_id <> last_doc")
