@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import tables
 from ledgerline.operators.load_table import create_or_merge
 from ledgerline.operators.tables import rewrite_table, save_table
+from ledgerline.plans import ingest
 from ledgerline.plans.ingest import audit_runs, catch_up, replay_bucketed, replay_schedule, version_history
 from ledgerline.sources.logs import LogFeed
 
@@ -93,6 +94,32 @@ def test_bucketed_replay_equals_plain_replay(spark):
     assert bucketed.groupBy("traceId").agg(F.countDistinct("bucket").alias("b")).where("b > 1").count() == 0
 
 
+def test_waiting_runs_write_each_touched_bucket_once_and_no_other(spark, monkeypatch):
+    written = []
+
+    def noted(rows, name, column, values):
+        written.append(sorted(values))
+        return tables.rewrite_partitions(rows, name, column, values)
+
+    def bucket_files():
+        files = spark.table("t_bkt_once").select("bucket", F.input_file_name().alias("file")).distinct()
+        return {(r.bucket, r.file) for r in files.collect()}
+
+    monkeypatch.setattr(ingest, "rewrite_partitions", noted)
+    feed, runs = LogFeed(spark, lines=lines_frame(spark)), schedule_frame(spark)
+    replay = lambda schedule: replay_bucketed(spark, feed, schedule, "t_bkt_once", stored_frame(spark), n_buckets=64)
+    replay(runs.where("run_id <= 1"))
+    before, one_key = bucket_files(), spark.table("t_bkt_once").where("traceId = 'k1'").first().bucket
+    replay(runs.where("run_id <= 3"))  # run 2 has k1 alone, run 3 has no files
+    assert {b for b, _ in bucket_files() ^ before} == {one_key} and written[1:] == [[one_key]]
+    final = replay(runs)  # runs 4 and 5 both have k1
+    touched = {r.bucket for r in final.where("traceId IS NULL OR traceId IN ('k1', 'k2', 'k3')").collect()}
+    assert written[2:] == [sorted(touched)]
+    assert table_rows(final) == table_rows(catch_up(stored_frame(spark), feed.all_records(), runs))
+    replay(runs)
+    assert len(written) == 3
+
+
 def test_history_current_rows_equal_final_table(spark):
     feed = LogFeed(spark, lines=lines_frame(spark))
     history = version_history(stored_frame(spark), feed.all_records(), schedule_frame(spark))
