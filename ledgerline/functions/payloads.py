@@ -66,12 +66,11 @@ def _masked_at_any_depth(text: Column) -> Column:
 
 
 def changed_keys(left: Column, right: Column) -> Column:
-    """Sorted keys whose JSON values differ between two objects (absent on one side counts)."""
-    a, b = object_map(left), object_map(right)
-    keys = F.array_distinct(F.concat(F.map_keys(a), F.map_keys(b)))
+    """Sorted keys whose JSON values differ between two objects (absent on one side counts).
 
-    def differs(k):
-        va, vb = F.to_json(F.element_at(a, k)), F.to_json(F.element_at(b, k))
-        return va.isNull() | vb.isNull() | (va != vb)
-
-    return F.when(a.isNotNull() & b.isNotNull(), F.array_sort(F.filter(keys, differs)))
+    Null unless both texts are one valid JSON object. Each text stands once in the
+    expression, so it is parsed once, however many keys it has.
+    """
+    a, b = (as_json_object(text).cast("map<string,variant>") for text in (left, right))
+    differs = F.map_zip_with(a, b, lambda _, x, y: ~F.to_json(x).eqNullSafe(F.to_json(y)))
+    return F.array_sort(F.map_keys(F.map_filter(differs, lambda _, changed: changed)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payloads import masked_payload
 from ledgerline.operators.load_table import create_or_merge
-from ledgerline.plans.log_reports import canonical_client_counts, client_sessions
+from ledgerline.plans.log_reports import canonical_client_counts, client_sessions, request_response_diff
 from ledgerline.plans.retail_insight import sales_totals
 from ledgerline.plans.upkeep import erase_members
 from ledgerline.sources.sales import read_json, schema_table
@@ -24,6 +24,24 @@ def test_personal_values_are_masked_at_any_depth(spark):
     assert found == [masked, {"email": "***", "y": 2}, None, None]
 
 
+def test_changed_payload_fields_are_found_with_one_parse_each(spark):
+    # made-up payloads
+    rows = [
+        ("case and spaces", '{"email":"a@b.c","name":"Ann ","b":1}', '{"b":1,"email":"A@b.c","name":"Ann"}', ["email", "name"]),
+        ("absent", '{"z":1,"é":null,"B":3}', "{}", ["B", "z", "é"]),
+        ("null and its text", '{"a":null,"b":null}', '{"a":"null","b":null}', ["a"]),
+        ("nested", '{"a":{"p":1,"q":[1, 2]}}', '{"a":{"q":[1,2],"p":1}}', None),
+        ("same", '{"a":"\\u0041"}', '{"a":"A"}', None),
+        ("repeated key", '{"a":1,"a":2}', '{"a":1}', None),
+        ("not an object", "[1]", '{"a":1}', None), ("no request", None, '{"a":1}', None), (None, '{"a":1}', "{}", None),
+    ]
+    final = spark.createDataFrame([r[:3] for r in rows], "traceId string, request string, response string")
+    found = request_response_diff(final)
+    assert {r.traceId: r.changed_keys for r in found.collect()} == {r[0]: r[3] for r in rows if r[3]}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"parseJson({side}#") for side in ("request", "response")] == [1, 1] and "from_json" not in plan
+
+
 def test_sessions_match_a_plain_walk(spark):
     draw = random.Random(2)
     start = dt.datetime(2024, 1, 22)
